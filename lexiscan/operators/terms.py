@@ -308,3 +308,23 @@ def top_articles_per_term(responses: DataFrame, search_terms: DataFrame, k: int
         .where(F.col("rank") <= k)
         .select("term_id", F.col("rank").cast("int"), "article_id", "rel", "title")
     )
+
+
+def search_terms_validation(search_terms: DataFrame) -> DataFrame:
+    """Per search-term row: the lower-cased form and whether the statistics use it.
+
+    Status, first that applies: ``blank`` (empty or white space only),
+    ``repeat`` (same lower-cased form as a non-blank term with a smaller id),
+    ``unmatchable`` (holds a character other than ``a-z`` and space, or two
+    spaces in a row, which no article body contains), else ``ok``.
+    """
+    normalized = F.lower("term")
+    blank = is_blank("term")
+    first_id = F.min(F.when(~blank, F.col("term_id"))).over(Window.partitionBy(normalized))
+    status = (
+        F.when(blank, F.lit("blank"))
+        .when(F.col("term_id") > first_id, F.lit("repeat"))
+        .when(normalized.rlike("[^a-z ]") | normalized.contains("  "), F.lit("unmatchable"))
+        .otherwise(F.lit("ok"))
+    )
+    return search_terms.select("term_id", "term", normalized.alias("normalized"), status.alias("status"))

@@ -77,6 +77,10 @@ def tf_idf_top_term_per_article_job(spark: SparkSession, root: str) -> DataFrame
     return tm.tf_idf_top_term_per_article(rd.news_responses(spark, root), rd.search_terms(spark, root))
 
 
+def search_terms_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    return tm.search_terms_validation(rd.search_terms(spark, root))
+
+
 def analysis_run(
     spark: SparkSession,
     inputs: dict[str, str],
