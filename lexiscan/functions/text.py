@@ -66,6 +66,23 @@ def post_tokens(text: str | Column, rt_rule: str = "tails", fold_case: bool = Fa
     return tokens
 
 
+def has_tokens(text: str | Column, rt_rule: str = "tails") -> Column:
+    """True when :func:`post_tokens` of ``text`` would be non-empty, without building it.
+
+    A token survives the tails rule exactly when some run of ASCII letters
+    starts with a letter other than R or T, or is a lone R or T; under the
+    token rule, when some run is not exactly ``RT``.  One regex search that
+    usually stops at the first word replaces two rewrites and a split.
+    """
+    if rt_rule == "tails":
+        pattern = r"(?<![A-Za-z])(?:[A-QSU-Za-z]|[RT](?![A-Za-z]))"
+    elif rt_rule == "token":
+        pattern = r"(?<![A-Za-z])(?!RT(?![A-Za-z]))[A-Za-z]"
+    else:
+        raise ValueError(f"rt_rule must be 'tails' or 'token', not {rt_rule!r}")
+    return F.coalesce(_c(text).rlike(pattern), F.lit(False))
+
+
 def article_body(content: str | Column, description: str | Column, title: str | Column) -> Column:
     """Searchable body of an article.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscan.functions.scoring import polarity
-from lexiscan.functions.text import utf16_at_least_two
+from lexiscan.functions.text import has_tokens, utf16_at_least_two
 from lexiscan.operators.ordering import running_offset
 from lexiscan.operators.posts import with_tokens
 
@@ -125,8 +125,8 @@ def sentiment_report(
 
     # Per-bucket totals come from the delivered rows (one per copy), so the
     # numbering does not evaluate the scoring plan a second time.
-    raw_weights = with_tokens(kept, rt_rule=rt_rule, fold_case=fold_case).select(
-        "received_at", F.when(F.size("tokens") > 0, 1).otherwise(0).alias("_weight")
+    raw_weights = kept.select(
+        "received_at", F.when(has_tokens("text", rt_rule), 1).otherwise(0).alias("_weight")
     )
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     numbered = running_offset(

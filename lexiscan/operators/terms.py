@@ -68,6 +68,15 @@ def _field(name: str) -> Column:
     return F.col(f"a.{name}").alias(name)
 
 
+def unnumbered_corpus(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The corpus without article ids, for statistics that never name an article:
+    ``is_null`` plus ``fields``, one row per element of every articles array."""
+    fields = ARTICLE_FIELDS if fields is None else fields
+    return responses.select(F.explode("articles").alias("a")).select(
+        F.col("a").isNull().alias("is_null"), *[_field(f) for f in fields]
+    )
+
+
 def corpus_size(corpus: DataFrame) -> DataFrame:
     """One row, ``N``: articles in the corpus, null elements included."""
     return corpus.agg(F.count(F.lit(1)).cast("bigint").alias("N"))
@@ -167,7 +176,7 @@ def _matches_with_counts(matches: DataFrame) -> DataFrame:
 def idf_report(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term: ``term_id, totalDocuments, searchQuery, documentFrequency,
     frequencyPerTotalDocuments, inverseDocumentFrequency``."""
-    corpus = with_body(article_corpus(responses))
+    corpus = with_body(unnumbered_corpus(responses))
     terms = kept_terms(search_terms)
     dfs = document_frequency(term_match(corpus, terms), terms)
     return idf_from_df(dfs, corpus_size(corpus))

@@ -11,6 +11,7 @@ from lexiscan.operators import approx as ap
 from lexiscan.operators import articles as ar
 from lexiscan.operators import graphs as gr
 from lexiscan.operators import lexicon as lx
+from lexiscan.operators import models as md
 from lexiscan.operators import post_stats as ps
 from lexiscan.operators import posts as po
 from lexiscan.operators import sentiment as st
@@ -218,3 +219,14 @@ def repost_cascades_job(spark: SparkSession, root: str) -> DataFrame:
 
 def mention_graph_rank_job(spark: SparkSession, root: str) -> DataFrame:
     return gr.mention_graph_rank(spark, rd.tweets(spark, root))
+
+
+# Models -------------------------------------------------------------------------
+
+
+def label_trained_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    return md.label_trained_sentiment(rd.tweets(spark, root), rd.tweet_annotations(spark, root), _lexicon(spark, root))
+
+
+def article_topic_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    return md.article_topic_clusters(rd.news_responses(spark, root))

@@ -87,3 +87,24 @@ def test_white_space_helpers(spark):
     assert one(spark, strip_white(F.col("v")), "\t Positive \t") == "Positive"
     assert one(spark, is_blank(F.col("v")), "  \t") is True
     assert one(spark, is_blank(F.col("v")), " a ") is False
+
+
+# Random strings mixing the letters that matter to the rules with separators.
+_ALPHABET = list("RTrtaAbZ ") + ["-", "1", "é", "\U0001F600", "\t"]
+
+
+@pytest.mark.parametrize("rt_rule", ["tails", "token"])
+def test_has_tokens_agrees_with_tokens(spark, rt_rule):
+    import random
+
+    from lexiscan.functions.text import has_tokens
+
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(_ALPHABET) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    texts += ["RT", "R", "T", "RTa", "aRT", "TR RT", "RT RT x"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = df.select(
+        "v", has_tokens(F.col("v"), rt_rule).alias("h"), (F.size(post_tokens(F.col("v"), rt_rule=rt_rule)) > 0).alias("t")
+    )
+    bad = got.where(F.col("h") != F.col("t")).collect()
+    assert bad == []
