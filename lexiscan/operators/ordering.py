@@ -6,8 +6,12 @@ that rises with the sort order; each bucket is numbered in its own task, the
 per-bucket totals (a table of at most ``max_buckets`` rows per partition key)
 get a running sum, and the offsets are joined back on the bucket.
 
-The bucket width comes from exact ``min``/``max``/``count`` aggregates, so it
-is deterministic when a lost task is recomputed.
+The rows are shuffled once, by ``(partition keys, bucket)``, for the
+in-bucket running sums.  The per-bucket totals are a second, narrow pass: over
+``df`` itself, or over a cheaper frame with the same totals (``totals_from``)
+when ``df`` is expensive to compute.  The bucket width comes from exact
+``min``/``max``/``count`` aggregates, so it is deterministic when a lost task
+is recomputed.
 """
 
 from __future__ import annotations
@@ -20,15 +24,44 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 DEFAULT_MAX_BUCKETS = 1 << 16
 
 
-def _bounds(df: DataFrame, bucket_on: Column, rows_per_bucket: int, max_buckets: int) -> DataFrame:
-    """One row: the lowest bucket value and the bucket width minus one."""
-    n_buckets = F.greatest(
-        F.lit(1), F.least(F.lit(max_buckets), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    )
+def _n_buckets(n: Column, rows_per_bucket: int, max_buckets: int) -> Column:
+    return F.greatest(F.lit(1), F.least(F.lit(max_buckets), F.ceil(n / F.lit(rows_per_bucket))))
+
+
+def bucket_bounds(
+    source: DataFrame,
+    on: Column,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+) -> DataFrame:
+    """One row, ``_lo, _step``: equal-width buckets over the values of ``on`` in ``source``.
+
+    ``source`` only needs to span the values that will be bucketed (a cheap
+    scan of the sort key is enough); its row count sets the number of buckets.
+    """
     return (
-        df.select(bucket_on.cast("bigint").alias("_b"))
+        source.select(on.cast("bigint").alias("_b"))
         .agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .select("_lo", ((F.col("_hi") - F.col("_lo")) / n_buckets).cast("bigint").alias("_step"))
+        .select(
+            "_lo",
+            ((F.col("_hi") - F.col("_lo")) / _n_buckets(F.col("_n"), rows_per_bucket, max_buckets))
+            .cast("bigint")
+            .alias("_step"),
+        )
+    )
+
+
+def dense_bounds(
+    n: DataFrame,
+    column: str = "N",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+) -> DataFrame:
+    """Bucket bounds for dense ids ``0 .. N-1`` given a one-row frame holding ``N``."""
+    total = F.col(column)
+    return n.select(
+        F.lit(0).cast("bigint").alias("_lo"),
+        ((total - 1) / _n_buckets(total, rows_per_bucket, max_buckets)).cast("bigint").alias("_step"),
     )
 
 
@@ -39,7 +72,7 @@ def _with_bucket(df: DataFrame, bounds: DataFrame, bucket_on: Column) -> DataFra
         .withColumn(
             "_bucket",
             F.when(b.isNull(), F.lit(-1).cast("bigint")).otherwise(
-                ((b - F.col("_lo")) / (F.col("_step") + 1)).cast("bigint")
+                ((b - F.col("_lo")) / (F.greatest(F.col("_step"), F.lit(0)) + 1)).cast("bigint")
             ),
         )
         .drop("_lo", "_step")
@@ -53,6 +86,7 @@ def running_offset(
     weight: Column | None = None,
     partition_by: list[str] | None = None,
     out: str = "_offset",
+    bounds: DataFrame | None = None,
     totals_from: DataFrame | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
@@ -65,23 +99,23 @@ def running_offset(
     makes ``out + 1`` the row number.  Rows tied on the whole order get offsets
     in an arbitrary order among themselves, as any row number does.
 
-    ``totals_from`` optionally names a cheaper DataFrame with the same
-    ``bucket_on``, ``weight`` and ``partition_by`` columns whose weights sum to
-    the same per-bucket totals (for instance the raw rows before an expensive
-    per-key aggregation); bucket bounds and totals are then taken from it.
+    ``bounds`` (from :func:`bucket_bounds` or :func:`dense_bounds`) lets the
+    caller derive the bucket width from a cheap input instead of ``df``.
+    ``totals_from`` is a frame with the same ``bucket_on``, ``weight`` and
+    ``partition_by`` columns whose weights add up to the same per-bucket
+    totals as ``df`` (for instance the raw rows before an expensive per-key
+    step); when given, ``df`` is evaluated once.
     """
     partition_by = list(partition_by or [])
     weight = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    source = df if totals_from is None else totals_from
-
-    bounds = _bounds(source, bucket_on, rows_per_bucket, max_buckets)
+    if bounds is None:
+        bounds = bucket_bounds(df, bucket_on, rows_per_bucket, max_buckets)
     keys = partition_by + ["_bucket"]
 
-    totals = (
-        _with_bucket(source, bounds, bucket_on)
-        .groupBy(*keys)
-        .agg(F.sum(weight).alias("_total"))
-    )
+    bucketed = _with_bucket(df, bounds, bucket_on).withColumn("_w", weight)
+    source = bucketed if totals_from is None else _with_bucket(totals_from, bounds, bucket_on).withColumn("_w", weight)
+
+    totals = source.groupBy(*keys).agg(F.sum("_w").alias("_total"))
     before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -90,11 +124,7 @@ def running_offset(
     within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    numbered = (
-        _with_bucket(df, bounds, bucket_on)
-        .withColumn("_w", weight)
-        .withColumn("_incl", F.sum("_w").over(within))
-    )
+    numbered = bucketed.withColumn("_incl", F.sum("_w").over(within))
     return (
         numbered.join(offsets, keys, "inner")
         .withColumn(out, (F.col("_base") + F.col("_incl") - F.col("_w")).cast("bigint"))

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiscan.functions.scoring import floored_idf, integer_ratio, utc_date, utc_hour
-from lexiscan.functions.text import clean_letters, utf16_at_least_two
+from lexiscan.functions.text import clean_letters, has_tokens, utf16_at_least_two
 from lexiscan.operators.posts import distinct_posts, token_count, with_tokens
 from lexiscan.operators.sentiment import polarity_counts, post_sentiment
 from lexiscan.operators.terms import kept_terms, term_match
 
 
-
-
 def _count() -> F.Column:
     return F.count(F.lit(1)).cast("bigint")
 
@@ -214,7 +212,7 @@ def tweet_quarantine(tweets: DataFrame, accounts: DataFrame) -> DataFrame:
     Reasons: ``null_text``, ``too_short`` (under two UTF-16 units),
     ``no_tokens`` and ``unknown_user``.
     """
-    posts = with_tokens(distinct_posts(tweets, ["tweet_id", "user_id", "text"]))
+    posts = distinct_posts(tweets, ["tweet_id", "user_id", "text"])
     known = accounts.select("user_id", F.lit(True).alias("_known"))
     checked = posts.join(known, "user_id", "left")
     text = F.col("text")
@@ -222,7 +220,7 @@ def tweet_quarantine(tweets: DataFrame, accounts: DataFrame) -> DataFrame:
         F.array(
             F.when(text.isNull(), F.lit("null_text")),
             F.when(text.isNotNull() & ~utf16_at_least_two(text), F.lit("too_short")),
-            F.when(utf16_at_least_two(text) & (F.size("tokens") == 0), F.lit("no_tokens")),
+            F.when(utf16_at_least_two(text) & ~has_tokens(text), F.lit("no_tokens")),
             F.when(F.col("_known").isNull(), F.lit("unknown_user")),
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexiscan.functions.scoring import polarity
 from lexiscan.functions.text import has_tokens, utf16_at_least_two
-from lexiscan.operators.ordering import running_offset
+from lexiscan.operators.ordering import bucket_bounds, running_offset
 from lexiscan.operators.posts import with_tokens
 
 REPORT_COLUMNS = ["tweetNumber", "tweet", "positiveWords", "negativeWords", "polarity"]
@@ -123,23 +123,24 @@ def sentiment_report(
     scored = score_posts(with_tokens(per_post, rt_rule=rt_rule, fold_case=fold_case), lexicon)
     has = F.size("tokens") > 0
 
-    # Per-bucket totals come from the delivered rows (one per copy), so the
-    # numbering does not evaluate the scoring plan a second time.
+    # Bounds and per-bucket totals come from the delivered rows (one per copy)
+    # and a single regex search per row, so the scoring plan runs once.
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    received = F.unix_micros("received_at")
     raw_weights = kept.select(
         "received_at", F.when(has_tokens("text", rt_rule), 1).otherwise(0).alias("_weight")
     )
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     numbered = running_offset(
         scored.select(
             "tweet_id", "received_at", "copies", "tokens", "positive_words", "negative_words", "polarity",
             F.when(has, F.col("copies")).otherwise(0).alias("_weight"),
         ),
         order_by=["received_at", "tweet_id"],
-        bucket_on=F.unix_micros("received_at"),
+        bucket_on=received,
         weight=F.col("_weight"),
+        bounds=bucket_bounds(kept, received, **kwargs),
         totals_from=raw_weights,
         out="_start",
-        **kwargs,
     )
     copies = numbered.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
     return copies.select(

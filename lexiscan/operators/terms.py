@@ -13,13 +13,14 @@ loop join: one pass over the articles, every term tested against each body.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiscan.functions.scoring import floored_idf, integer_ratio
 from lexiscan.functions.text import article_body, is_blank, occurrences, word_count
-from lexiscan.operators.ordering import row_number_gapless, running_offset
+from lexiscan.operators.ordering import dense_bounds, row_number_gapless, running_offset
 
 ARTICLE_FIELDS = ["title", "description", "content"]
 
@@ -82,6 +83,11 @@ def corpus_size(corpus: DataFrame) -> DataFrame:
     return corpus.agg(F.count(F.lit(1)).cast("bigint").alias("N"))
 
 
+def responses_corpus_size(responses: DataFrame) -> DataFrame:
+    """One row, ``N``: the corpus size read off the array sizes, without unnesting."""
+    return responses.agg(F.coalesce(F.sum(F.coalesce(F.size("articles"), F.lit(0))), F.lit(0)).cast("bigint").alias("N"))
+
+
 def with_body(articles: DataFrame) -> DataFrame:
     """Add ``body`` (see :func:`lexiscan.functions.text.article_body`) for non-null articles."""
     body = article_body("content", "description", "title")
@@ -140,10 +146,22 @@ def focus_term(spark_df_any: DataFrame, term: str) -> DataFrame:
     return spark.createDataFrame(rows, "term_id bigint, searchQuery string")
 
 
+# Most terms a substring join will broadcast; a term list is a short, hand-made input.
+MAX_TERMS = 100_000
+
+
 def term_match(bodies: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pairs of (term, article) whose body contains the term as a substring."""
+    """Pairs of (term, article) whose body contains the term as a substring.
+
+    The term table is checked to hold at most ``MAX_TERMS`` rows and then
+    broadcast, so each body is scanned once against all terms and the corpus
+    is never shuffled or broadcast for the match.
+    """
+    n = terms.count()
+    if n > MAX_TERMS:
+        raise ValueError(f"{n} search terms; substring matching broadcasts at most {MAX_TERMS}")
     return bodies.where(F.col("body").isNotNull()).join(
-        terms, F.col("body").contains(F.col("searchQuery")), "inner"
+        F.broadcast(terms), F.col("body").contains(F.col("searchQuery")), "inner"
     )
 
 
@@ -179,7 +197,7 @@ def idf_report(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     corpus = with_body(unnumbered_corpus(responses))
     terms = kept_terms(search_terms)
     dfs = document_frequency(term_match(corpus, terms), terms)
-    return idf_from_df(dfs, corpus_size(corpus))
+    return idf_from_df(dfs, responses_corpus_size(responses))
 
 
 def idf_from_df(dfs: DataFrame, n: DataFrame) -> DataFrame:
@@ -207,16 +225,23 @@ def term_matches(
     """
     fields = [] if fields is None else fields
     corpus = with_body(article_corpus(responses, fields=sorted(set(fields) | set(ARTICLE_FIELDS)), **bucket_kwargs))
-    matched = _matches_with_counts(term_match(corpus, terms)).select(
-        "term_id", "article_id", "f", "m", *fields
+    # The narrow match table feeds both the per-bucket totals and the numbering;
+    # keeping it (memory, spilling to disk) runs the substring join once.  A
+    # lost block is recomputed from its lineage.
+    matched = (
+        _matches_with_counts(term_match(corpus, terms))
+        .select("term_id", "article_id", "f", "m", *fields)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Article ids are dense 0..N-1, so the buckets follow from N alone.
+    n = responses.agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).alias("N"))
     return row_number_gapless(
         matched,
         order_by=["article_id"],
         bucket_on=F.col("article_id"),
         partition_by=["term_id"],
         out="articleNumber",
-        **bucket_kwargs,
+        bounds=dense_bounds(n, **bucket_kwargs),
     ).select("term_id", "article_id", "articleNumber", "f", "m", *fields)
 
 
@@ -240,8 +265,12 @@ def top_article_report(responses: DataFrame, term: str) -> DataFrame:
     """
     terms = focus_term(responses, term)
     corpus = with_body(article_corpus(responses))
-    matched = _matches_with_counts(term_match(corpus, terms)).withColumn(
-        "rel", (F.col("f") / F.col("m")).cast("double")
+    # Read twice (winner, then its ordinal): kept so the substring join runs once.
+    matched = (
+        _matches_with_counts(term_match(corpus, terms))
+        .select("article_id", "f", "m", "content", "description", "title")
+        .withColumn("rel", (F.col("f") / F.col("m")).cast("double"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     best = matched.agg(
         F.max_by(
@@ -262,8 +291,13 @@ def tf_idf(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term and matching article: ``tf = f / m``, the report's ``idf`` and their product."""
     corpus = with_body(article_corpus(responses))
     terms = kept_terms(search_terms)
-    matched = _matches_with_counts(term_match(corpus, terms)).select("term_id", "article_id", "f", "m")
-    idf = idf_table(document_frequency(matched, terms), corpus_size(corpus)).select("term_id", "idf")
+    # Read twice (per-pair tf, per-term df): kept so the substring join runs once.
+    matched = (
+        _matches_with_counts(term_match(corpus, terms))
+        .select("term_id", "article_id", "f", "m")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    idf = idf_table(document_frequency(matched, terms), responses_corpus_size(responses)).select("term_id", "idf")
     return (
         matched.join(idf, "term_id")
         .where(F.col("idf").isNotNull())
