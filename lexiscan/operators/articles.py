@@ -270,7 +270,7 @@ def article_sentiment(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
     arts = distinct_articles(responses, ["title", "description", "content", "source_name"])
     text = F.concat_ws(" ", "title", "description", "content")
     posts = arts.select("url", "source_name", post_tokens(text).alias("tokens"))
-    scored = score_posts(posts, lexicon, key="url")
+    scored = score_posts(posts, lexicon, key="url", words=False)
     counts = polarity_counts(scored, ["source_name"])
     return counts.select(
         "source_name", F.col("posts").alias("articles"), "positive", "negative", "neutral", "unscored"

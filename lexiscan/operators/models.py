@@ -33,10 +33,14 @@ def _word_list_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     and negative hits (0 for posts without tokens).
     """
     posts = distinct_posts(tweets, ["tweet_id", "text"])
-    strict = score_posts(posts.withColumn("tokens", F.when(F.col("text").isNotNull(), post_tokens("text"))), lexicon)
+    text = F.col("text")
+    strict = score_posts(
+        posts.select("tweet_id", F.when(text.isNotNull(), post_tokens(text)).alias("tokens")), lexicon, words=False
+    )
     folded = score_posts(
-        posts.withColumn("tokens", F.when(F.col("text").isNotNull(), post_tokens("text", rt_rule="token", fold_case=True))),
+        posts.select("tweet_id", F.when(text.isNotNull(), post_tokens(text, rt_rule="token", fold_case=True)).alias("tokens")),
         lexicon,
+        words=False,
     )
 
     def diff(df: DataFrame, name: str) -> DataFrame:

@@ -99,8 +99,8 @@ def top_words(tweets: DataFrame, k: int = 100) -> DataFrame:
 
 def top_words_by_polarity(tweets: DataFrame, lexicon: DataFrame, k: int = 20) -> DataFrame:
     """Per polarity, the ``k`` tokens used by most posts of that polarity (ties by token)."""
-    scored = post_sentiment(tweets, lexicon).where(F.col("polarity").isNotNull())
-    pairs = scored.select("polarity", F.explode(F.array_distinct("tokens")).alias("token"))
+    scored = post_sentiment(tweets, lexicon, keep_tokens=True).where(F.col("polarity").isNotNull())
+    pairs = scored.select("polarity", F.explode("tokens").alias("token"))
     counts = pairs.groupBy("polarity", "token").agg(_count().alias("posts"))
     return _ranked(counts, ["polarity"], [F.col("posts").desc(), F.col("token").asc()], k).select(
         "polarity", "rank", "token", "posts"

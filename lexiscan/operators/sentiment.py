@@ -31,38 +31,51 @@ def score_posts(
     key: str = "tweet_id",
     tokens: str = "tokens",
     count: str = "distinct",
+    words: bool = False,
+    keep_tokens: bool = False,
 ) -> DataFrame:
     """Score posts that carry a token array (null for posts that are not kept).
 
-    ``posts`` must be unique on ``key``.  Adds ``positive_words`` and
-    ``negative_words`` (matched distinct tokens, binary ascending),
-    ``positive_count``/``negative_count`` and ``polarity``.  With
-    ``count="distinct"`` a token counts once per post; with
-    ``count="occurrences"`` every occurrence counts.  Counts and polarity are
-    null for a post without tokens.
+    ``posts`` must be unique on ``key``; its other columns (besides
+    ``tokens``) are carried along and should be narrow (drop the text first).
+    Adds ``positive_count``, ``negative_count`` and ``polarity``; with
+    ``words=True`` also ``positive_words``/``negative_words`` (matched distinct
+    tokens, binary ascending); with ``keep_tokens=True`` the post's distinct
+    tokens as ``tokens``.  With ``count="distinct"`` a token counts once per
+    post; with ``count="occurrences"`` every occurrence counts.  Counts and
+    polarity are null for a post without tokens.
+
+    The post's distinct tokens are exploded, looked up with an equi-join and
+    folded back grouped by the key and the narrow carried columns, so the
+    fold-back hashes small keys whatever the length of the text and is
+    combined map-side before its (narrow) shuffle.
     """
     if count not in ("distinct", "occurrences"):
         raise ValueError("count must be 'distinct' or 'occurrences'")
-    carry = [c for c in posts.columns if c != key]
-    words = F.array_distinct(tokens) if count == "distinct" else F.col(tokens)
+    carry = [c for c in posts.columns if c not in (key, tokens)]
+    listed = F.array_distinct(tokens) if count == "distinct" else F.col(tokens)
     lookup = lexicon.select(F.col("word").alias("_word"), "is_pos", "is_neg")
-    exploded = posts.select(key, *carry, F.explode_outer(words).alias("_word"))
+    exploded = posts.select(
+        key, *carry, F.coalesce(F.size(tokens), F.lit(0)).alias("_ntok"), F.explode_outer(listed).alias("_word")
+    )
     hits = exploded.join(lookup, "_word", "left")
     pos_hit = F.coalesce(F.col("is_pos"), F.lit(False))
     neg_hit = F.coalesce(F.col("is_neg"), F.lit(False))
-    folded = hits.groupBy(key).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.array_sort(F.array_distinct(F.collect_list(F.when(pos_hit, F.col("_word"))))).alias("positive_words"),
-        F.array_sort(F.array_distinct(F.collect_list(F.when(neg_hit, F.col("_word"))))).alias("negative_words"),
-        F.count_if(pos_hit).alias("_pos"),
-        F.count_if(neg_hit).alias("_neg"),
-    )
-    scored_ok = F.coalesce(F.size(tokens), F.lit(0)) > 0
+    aggs = [F.count_if(pos_hit).alias("_pos"), F.count_if(neg_hit).alias("_neg")]
+    if words:
+        aggs += [
+            F.array_sort(F.array_distinct(F.collect_list(F.when(pos_hit, F.col("_word"))))).alias("positive_words"),
+            F.array_sort(F.array_distinct(F.collect_list(F.when(neg_hit, F.col("_word"))))).alias("negative_words"),
+        ]
+    if keep_tokens:
+        aggs.append(F.collect_list("_word").alias(tokens))
+    folded = hits.groupBy(key, *carry, "_ntok").agg(*aggs)
+    scored_ok = F.col("_ntok") > 0
     return (
         folded.withColumn("positive_count", F.when(scored_ok, F.col("_pos")).cast("bigint"))
         .withColumn("negative_count", F.when(scored_ok, F.col("_neg")).cast("bigint"))
         .withColumn("polarity", polarity("positive_count", "negative_count"))
-        .drop("_pos", "_neg")
+        .drop("_pos", "_neg", "_ntok")
     )
 
 
@@ -73,17 +86,24 @@ def post_sentiment(
     rt_rule: str = "tails",
     fold_case: bool = False,
     count: str = "distinct",
+    words: bool = False,
+    keep_tokens: bool = False,
 ) -> DataFrame:
     """One scored row per distinct ``tweet_id``.
 
-    Keeps ``columns`` (besides ``tweet_id`` and ``text``) and adds ``tokens``,
-    the matched word arrays, ``positive_count``, ``negative_count`` and
-    ``polarity`` (null for null, too short or tokenless text).
+    Keeps ``columns`` (besides ``tweet_id``; keep them narrow) and adds
+    ``positive_count``, ``negative_count`` and ``polarity`` (null for null,
+    too short or tokenless text), the matched word arrays with ``words=True``
+    and the distinct tokens with ``keep_tokens=True``.
     """
-    keep = ["tweet_id", "text"] + [c for c in (columns or []) if c not in ("tweet_id", "text")]
-    posts = tweets.select(*keep).dropDuplicates(["tweet_id"])
-    posts = with_tokens(posts, rt_rule=rt_rule, fold_case=fold_case)
-    return score_posts(posts, lexicon, count=count)
+    columns = list(columns or [])
+    keep = ["tweet_id", "text"] + [c for c in columns if c not in ("tweet_id", "text")]
+    # Deliveries of one post are identical rows, so de-duplicating on every
+    # kept column is the same as on tweet_id, and stays a hash aggregation.
+    posts = with_tokens(tweets.select(*keep).distinct(), rt_rule=rt_rule, fold_case=fold_case)
+    if "text" not in columns:
+        posts = posts.drop("text")
+    return score_posts(posts, lexicon, count=count, words=words, keep_tokens=keep_tokens)
 
 
 def sentiment_table(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -115,12 +135,12 @@ def sentiment_report(
     rows in one task.
     """
     kept = tweets.select("tweet_id", "received_at", "text").where(utf16_at_least_two("text"))
-    per_post = kept.groupBy("tweet_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("received_at").alias("received_at"),
-        F.first("text").alias("text"),
+    # Deliveries of one post are identical rows: grouping on all three columns
+    # counts the copies with a hash aggregation.
+    per_post = kept.groupBy("tweet_id", "received_at", "text").agg(F.count(F.lit(1)).alias("copies"))
+    scored = score_posts(
+        with_tokens(per_post, rt_rule=rt_rule, fold_case=fold_case).drop("text"), lexicon, words=True, keep_tokens=True
     )
-    scored = score_posts(with_tokens(per_post, rt_rule=rt_rule, fold_case=fold_case), lexicon)
     has = F.size("tokens") > 0
 
     # Bounds and per-bucket totals come from the delivered rows (one per copy)

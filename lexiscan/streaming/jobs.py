@@ -98,7 +98,7 @@ def sentiment_stream(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        scored = score_posts(with_tokens(batch), lexicon)
+        scored = score_posts(with_tokens(batch).drop("text"), lexicon, words=False)
         write_batch_folder(
             scored.select("tweet_id", "received_at", "positive_count", "negative_count", "polarity"),
             f"{out}/table",
@@ -131,7 +131,7 @@ def account_sentiment_stream(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        scored = score_posts(with_tokens(batch), lexicon)
+        scored = score_posts(with_tokens(batch).drop("text"), lexicon, words=False)
         counts = polarity_counts(scored, ["user_id"])
         merge_keyed(
             state,
@@ -181,7 +181,9 @@ def sentiment_stream_windows(
         hourly = batch.select(
             "tweet_id", "text", window_start.alias("window_start"), window_end.alias("window_end")
         )
-        counts = polarity_counts(score_posts(with_tokens(hourly), lexicon), ["window_start", "window_end"])
+        counts = polarity_counts(
+            score_posts(with_tokens(hourly).drop("text"), lexicon, words=False), ["window_start", "window_end"]
+        )
         merge_keyed(
             state,
             counts,
