@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from lexiscan.functions.scoring import floored_idf, integer_ratio, utc_date
 from lexiscan.operators.sentiment import polarity_counts, score_posts
 from lexiscan.operators.terms import (
-    article_corpus,
+    ARTICLE_FIELDS,
     corpus_size,
     distinct_articles,
     document_frequency,
     idf_from_df,
     kept_terms,
+    responses_corpus_size,
     term_match,
+    unnumbered_corpus,
     with_body,
 )
 from lexiscan.functions.text import post_tokens
@@ -236,25 +238,34 @@ def term_cooccurrence(responses: DataFrame, search_terms: DataFrame) -> DataFram
 
 
 def corpus_vocabulary_idf(responses: DataFrame) -> DataFrame:
-    """Document frequency and the report's IDF of every word of the article corpus."""
-    corpus = with_body(article_corpus(responses))
-    n = corpus_size(corpus)
+    """Document frequency and the report's IDF of every word of the article corpus.
+
+    Each article contributes its distinct words once; no article ids are
+    needed, so the corpus is unnested without numbering.
+    """
+    corpus = with_body(unnumbered_corpus(responses))
     words = corpus.where(F.col("body").isNotNull()).select(
-        "article_id", F.explode(F.array_distinct(F.array_remove(F.split("body", " "), ""))).alias("word")
+        F.explode(F.array_distinct(F.array_remove(F.split("body", " "), ""))).alias("word")
     )
     dfs = words.groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
-    return dfs.crossJoin(n).select(
+    return dfs.crossJoin(responses_corpus_size(responses)).select(
         "word", "df", integer_ratio("N", "df").alias("ratio"), floored_idf(integer_ratio("N", "df")).alias("idf")
     )
 
 
 def idf_by_query(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """The IDF report computed within the articles of each search query."""
-    corpus = with_body(article_corpus(responses))
-    queries = responses.select("response_id", "query")
-    corpus = corpus.join(queries, "response_id")
+    """The IDF report computed within the articles of each search query.
+
+    The query is a response column, so it is carried onto each unnested
+    element directly; per-query corpus sizes come from the array sizes.
+    """
+    corpus = with_body(
+        responses.select("query", F.explode("articles").alias("a")).select(
+            "query", F.col("a").isNull().alias("is_null"), *[F.col(f"a.{f}").alias(f) for f in ARTICLE_FIELDS]
+        )
+    )
     terms = kept_terms(search_terms)
-    n = corpus.groupBy("query").agg(F.count(F.lit(1)).cast("bigint").alias("N"))
+    n = responses.groupBy("query").agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).cast("bigint").alias("N"))
     hits = term_match(corpus, terms).groupBy("query", "term_id").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
     return (
         n.crossJoin(terms.select("term_id"))

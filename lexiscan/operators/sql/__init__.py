@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL formulations (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of the same name over
 views named after the input tables.  They exist to test the Spark plans

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL formulation returns the same rows as DuckDB.
+"""Every job with an SQL formulation returns the same rows as DuckDB runs of it.
 
 The SQL files live beside the operators; DuckDB reads the same Parquet tables
 as views named after them.
@@ -111,7 +111,7 @@ def root(request):
 
 
 @pytest.mark.parametrize("name", sql.available())
-def test_job_matches_reference_sql(spark, root, name):
+def test_job_matches_its_sql(spark, root, name):
     df = JOBS[name](spark, root)
     got = sorted((normalize(tuple(r)) for r in df.collect()), key=sort_key)
     res = _duck(root).execute(sql.load(name))
