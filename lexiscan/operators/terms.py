@@ -13,7 +13,6 @@ loop join: one pass over the articles, every term tested against each body.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -182,6 +181,15 @@ def idf_table(dfs: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from there.
+
+    Used for narrow intermediates that a plan reads twice: the expensive plan
+    behind them runs once, and a lost executor does not bring it back.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _matches_with_counts(matches: DataFrame) -> DataFrame:
     return matches.withColumn("f", occurrences("body", "searchQuery")).withColumn("m", word_count("body"))
 
@@ -226,12 +234,9 @@ def term_matches(
     fields = [] if fields is None else fields
     corpus = with_body(article_corpus(responses, fields=sorted(set(fields) | set(ARTICLE_FIELDS)), **bucket_kwargs))
     # The narrow match table feeds both the per-bucket totals and the numbering;
-    # keeping it (memory, spilling to disk) runs the substring join once.  A
-    # lost block is recomputed from its lineage.
-    matched = (
-        _matches_with_counts(term_match(corpus, terms))
-        .select("term_id", "article_id", "f", "m", *fields)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # checkpointing it runs the substring join once.
+    matched = _materialize(
+        _matches_with_counts(term_match(corpus, terms)).select("term_id", "article_id", "f", "m", *fields)
     )
     # Article ids are dense 0..N-1, so the buckets follow from N alone.
     n = responses.agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).alias("N"))
@@ -265,12 +270,11 @@ def top_article_report(responses: DataFrame, term: str) -> DataFrame:
     """
     terms = focus_term(responses, term)
     corpus = with_body(article_corpus(responses))
-    # Read twice (winner, then its ordinal): kept so the substring join runs once.
-    matched = (
+    # Read twice (winner, then its ordinal): checkpointed so the substring join runs once.
+    matched = _materialize(
         _matches_with_counts(term_match(corpus, terms))
         .select("article_id", "f", "m", "content", "description", "title")
         .withColumn("rel", (F.col("f") / F.col("m")).cast("double"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     best = matched.agg(
         F.max_by(
@@ -291,12 +295,8 @@ def tf_idf(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term and matching article: ``tf = f / m``, the report's ``idf`` and their product."""
     corpus = with_body(article_corpus(responses))
     terms = kept_terms(search_terms)
-    # Read twice (per-pair tf, per-term df): kept so the substring join runs once.
-    matched = (
-        _matches_with_counts(term_match(corpus, terms))
-        .select("term_id", "article_id", "f", "m")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Read twice (per-pair tf, per-term df): checkpointed so the substring join runs once.
+    matched = _materialize(_matches_with_counts(term_match(corpus, terms)).select("term_id", "article_id", "f", "m"))
     idf = idf_table(document_frequency(matched, terms), responses_corpus_size(responses)).select("term_id", "idf")
     return (
         matched.join(idf, "term_id")
