@@ -114,6 +114,22 @@ def sentiment_table(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def flatten_scored(scored: DataFrame) -> DataFrame:
+    """Render scored posts (with ``tokens`` and the matched word arrays) as report strings.
+
+    ``tweet`` is the distinct tokens in binary order joined by single spaces;
+    ``positiveWords``/``negativeWords`` are the matched tokens as ``[a, b]``,
+    null when none; everything is null for a post without tokens.
+    """
+    has = F.coalesce(F.size("tokens"), F.lit(0)) > 0
+    return scored.select(
+        "*",
+        F.when(has, F.array_join(F.array_sort(F.array_distinct("tokens")), " ")).alias("tweet"),
+        F.when(has, _bracketed(F.col("positive_words"))).alias("positiveWords"),
+        F.when(has, _bracketed(F.col("negative_words"))).alias("negativeWords"),
+    )
+
+
 def sentiment_report(
     tweets: DataFrame,
     lexicon: DataFrame,
@@ -162,13 +178,13 @@ def sentiment_report(
         totals_from=raw_weights,
         out="_start",
     )
-    copies = numbered.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    copies = flatten_scored(numbered).select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
     return copies.select(
         "tweet_id",
         F.when(has, F.col("_start") + F.col("_copy")).cast("bigint").alias("tweetNumber"),
-        F.when(has, F.array_join(F.array_sort(F.array_distinct("tokens")), " ")).alias("tweet"),
-        F.when(has, _bracketed(F.col("positive_words"))).alias("positiveWords"),
-        F.when(has, _bracketed(F.col("negative_words"))).alias("negativeWords"),
+        "tweet",
+        "positiveWords",
+        "negativeWords",
         F.when(has, F.col("polarity")).alias("polarity"),
     )
 

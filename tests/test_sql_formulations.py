@@ -13,7 +13,7 @@ import pytest
 
 from conftest import TABLES, normalize, sort_key
 from lexiscan.operators import sql
-from lexiscan.plans import analytics, reports, tables
+from lexiscan.plans import analytics, blocks, reports, tables
 from lexiscan.streaming import jobs as streams
 
 JOBS = {
@@ -86,6 +86,33 @@ JOBS = {
     "account_sentiment_stream": streams.account_sentiment_stream_job,
     "term_alert_stream": streams.term_alert_stream_job,
     "search_terms_validation": reports.search_terms_validation_job,
+    "label_trained_sentiment": analytics.label_trained_sentiment_job,
+    "article_topic_clusters": analytics.article_topic_clusters_job,
+    "post_scan": blocks.post_scan,
+    "news_scan": blocks.news_scan,
+    "csv_report_sink": blocks.csv_report_sink,
+    "post_filter": blocks.post_filter,
+    "article_unnest": blocks.article_unnest,
+    "term_select": blocks.term_select,
+    "csv_flatten": blocks.csv_flatten,
+    "text_clean": blocks.text_clean,
+    "retweet_strip": blocks.retweet_strip,
+    "tokenize": blocks.tokenize,
+    "article_text": blocks.article_text,
+    "word_count": blocks.word_count_job,
+    "term_occurrences": blocks.term_occurrences,
+    "lexicon_match": blocks.lexicon_match,
+    "term_match": blocks.term_match_job,
+    "article_lookup": blocks.article_lookup,
+    "corpus_count": blocks.corpus_count,
+    "sentiment_counts": blocks.sentiment_counts,
+    "document_frequency": blocks.document_frequency_job,
+    "polarity": blocks.polarity,
+    "idf": blocks.idf,
+    "relative_frequency": blocks.relative_frequency,
+    "post_number": blocks.post_number,
+    "match_number": blocks.match_number,
+    "top_match": blocks.top_match,
 }
 
 
