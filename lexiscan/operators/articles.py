@@ -286,3 +286,19 @@ def article_sentiment(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
     return counts.select(
         "source_name", F.col("posts").alias("articles"), "positive", "negative", "neutral", "unscored"
     )
+
+
+def term_sentiment(responses: DataFrame, search_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per kept search term: distinct articles containing it and their polarity counts.
+
+    Articles are the distinct corpus (one version per url), scored with the
+    post rules on title, description and content; term matching is the
+    substring rule of the IDF report.
+    """
+    arts = distinct_bodies(responses)
+    text = F.concat_ws(" ", "title", "description", "content")
+    scored = score_posts(arts.select("url", post_tokens(text).alias("tokens")), lexicon, key="url", words=False)
+    hits = term_match(arts.select("url", "body"), kept_terms(search_terms)).select("term_id", "url")
+    return polarity_counts(hits.join(scored, "url"), ["term_id"]).select(
+        "term_id", F.col("posts").alias("articles"), "positive", "negative", "neutral", "unscored"
+    )

@@ -250,3 +250,25 @@ def tweet_term_idf(tweets: DataFrame, search_terms: DataFrame) -> DataFrame:
             floored_idf(integer_ratio("N", "df")).alias("idf"),
         )
     )
+
+
+def hashtag_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per lower-cased hashtag: distinct posts carrying it and their counts by polarity.
+
+    Posts are scored once, then exploded by tag; the per-tag aggregation is
+    combined map-side, so a tag on a third of all posts still reaches the final
+    aggregation as one row per map task.
+    """
+    scored = post_sentiment(tweets, lexicon, ["hashtags"])
+    tags = scored.select(
+        "polarity", F.explode(F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))).alias("hashtag")
+    ).where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
+    return polarity_counts(tags, ["hashtag"]).select("hashtag", "posts", "positive", "negative", "neutral", "unscored")
+
+
+def sentiment_by_source_app(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Posts and counts by polarity per posting client (null is a group)."""
+    scored = post_sentiment(tweets, lexicon, ["source_app"])
+    return polarity_counts(scored, ["source_app"]).select(
+        "source_app", "posts", "positive", "negative", "neutral", "unscored"
+    )

@@ -104,6 +104,18 @@ def orphan_posts_job(spark: SparkSession, root: str) -> DataFrame:
     return ps.orphan_posts(rd.tweets(spark, root), rd.accounts(spark, root))
 
 
+def hashtag_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    return ps.hashtag_sentiment(rd.tweets(spark, root), _lexicon(spark, root))
+
+
+def sentiment_by_source_app_job(spark: SparkSession, root: str) -> DataFrame:
+    return ps.sentiment_by_source_app(rd.tweets(spark, root), _lexicon(spark, root))
+
+
+def term_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    return ar.term_sentiment(rd.news_responses(spark, root), rd.search_terms(spark, root), _lexicon(spark, root))
+
+
 def post_length_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return ps.post_length_stats(rd.tweets(spark, root))
 

@@ -86,6 +86,9 @@ JOBS = {
     "account_sentiment_stream": streams.account_sentiment_stream_job,
     "term_alert_stream": streams.term_alert_stream_job,
     "search_terms_validation": reports.search_terms_validation_job,
+    "hashtag_sentiment": analytics.hashtag_sentiment_job,
+    "sentiment_by_source_app": analytics.sentiment_by_source_app_job,
+    "term_sentiment": analytics.term_sentiment_job,
     "label_trained_sentiment": analytics.label_trained_sentiment_job,
     "article_topic_clusters": analytics.article_topic_clusters_job,
     "post_scan": blocks.post_scan,
