@@ -125,28 +125,39 @@ CATALOG_COLUMNS = [
     "times_seen",
 ]
 _VERSION_KEY = ["_v_fetched_at", "_v_response_id", "_v_neg_position"]
+_FIELDS = ["title", "description", "content", "source_name", "published_at"]
 
 
-def _catalog_rows(elements: DataFrame) -> DataFrame:
-    """Aggregate article elements (with ``response_id, position, fetched_at``) per url."""
-    version = F.struct(
+def _element_rows(elements: DataFrame) -> DataFrame:
+    """Article elements as one-element catalog rows, with their version key."""
+    return elements.select(
+        "url",
+        *_FIELDS,
+        F.col("fetched_at").alias("first_fetched_at"),
+        F.col("fetched_at").alias("last_fetched_at"),
+        F.lit(1).cast("bigint").alias("times_seen"),
         F.col("fetched_at").alias("_v_fetched_at"),
         F.col("response_id").alias("_v_response_id"),
         (-F.col("position")).alias("_v_neg_position"),
     )
-    fields = F.struct("title", "description", "content", "source_name", "published_at")
-    return elements.groupBy("url").agg(
-        F.max_by(F.struct(fields.alias("f"), version.alias("k")), version).alias("w"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).cast("bigint").alias("times_seen"),
+
+
+def _fold_catalog(rows: DataFrame) -> DataFrame:
+    """Combine catalog rows per url: latest version wins, first/last times, summed sightings.
+
+    Every rule is associative and commutative, so stored rows and new elements
+    fold the same way in any order; ``max_by`` is combined map-side, so a url
+    returned by thousands of responses reaches the final step as one row per task.
+    """
+    vkey = F.struct(*[F.col(k) for k in _VERSION_KEY])
+    return rows.groupBy("url").agg(
+        F.max_by(F.struct(F.struct(*_FIELDS).alias("f"), vkey.alias("k")), vkey).alias("w"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+        F.sum("times_seen").cast("bigint").alias("times_seen"),
     ).select(
         "url",
-        "w.f.title",
-        "w.f.description",
-        "w.f.content",
-        "w.f.source_name",
-        "w.f.published_at",
+        *[F.col(f"w.f.{f}").alias(f) for f in _FIELDS],
         "first_fetched_at",
         "last_fetched_at",
         "times_seen",
@@ -168,60 +179,27 @@ def merge_catalog(spark: SparkSession, target: str, responses: DataFrame) -> Dat
     elements = (
         ar.article_table(responses)
         .where(F.col("url").isNotNull())
-        .select("response_id", "position", "fetched_at", "url", "title", "description", "content", "source_name", "published_at")
+        .select("response_id", "position", "fetched_at", "url", *_FIELDS)
+        .dropDuplicates(["response_id", "position"])
     )
-    current_version = table.current_version()
-    if current_version is None:
-        seen = None
-        catalog = None
-        version = 0
-    else:
-        seen = spark.read.parquet(f"{table.snapshot_path(current_version)}/seen")
-        catalog = spark.read.parquet(f"{table.snapshot_path(current_version)}/catalog")
-        version = current_version + 1
-    fresh = elements if seen is None else elements.join(seen, ["response_id", "position"], "left_anti")
-    fresh = fresh.dropDuplicates(["response_id", "position"])
-    batch_rows = _catalog_rows(fresh)
-    if catalog is None:
-        merged = batch_rows
-        seen_all = fresh.select("response_id", "position")
+    current = table.current_version()
+    if current is None:
+        fresh, rows, seen, version = elements, _element_rows(elements), None, 0
     else:
-        both = catalog.unionByName(batch_rows)
-        vkey = F.struct(*[F.col(k) for k in _VERSION_KEY])
-        fields = F.struct("title", "description", "content", "source_name", "published_at")
-        merged = both.groupBy("url").agg(
-            F.max_by(F.struct(fields.alias("f"), vkey.alias("k")), vkey).alias("w"),
-            F.min("first_fetched_at").alias("first_fetched_at"),
-            F.max("last_fetched_at").alias("last_fetched_at"),
-            F.sum("times_seen").cast("bigint").alias("times_seen"),
-        ).select(
-            "url",
-            "w.f.title",
-            "w.f.description",
-            "w.f.content",
-            "w.f.source_name",
-            "w.f.published_at",
-            "first_fetched_at",
-            "last_fetched_at",
-            "times_seen",
-            *[F.col(f"w.k.{k}").alias(k) for k in _VERSION_KEY],
-        )
-        seen_all = seen.unionByName(fresh.select("response_id", "position"))
+        stored = table.snapshot_path(current)
+        seen = spark.read.parquet(f"{stored}/seen")
+        fresh = elements.join(seen, ["response_id", "position"], "left_anti")
+        rows = spark.read.parquet(f"{stored}/catalog").unionByName(_element_rows(fresh))
+        version = current + 1
+    keys = fresh.select("response_id", "position")
     path = table.snapshot_path(version)
-    merged.write.mode("overwrite").parquet(f"{path}/catalog")
-    seen_all.write.mode("overwrite").parquet(f"{path}/seen")
+    _fold_catalog(rows).write.mode("overwrite").parquet(f"{path}/catalog")
+    (keys if seen is None else seen.unionByName(keys)).write.mode("overwrite").parquet(f"{path}/seen")
     # The snapshot becomes current only once both parts are written.
-    _touch_success(spark, path)
+    table.commit(version)
     return spark.read.parquet(f"{path}/catalog").select(*CATALOG_COLUMNS)
 
 
-def _touch_success(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
 def article_catalog_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge all news responses into a fresh catalog, then merge them again."""
     responses = rd.news_responses(spark, root)

@@ -105,6 +105,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.snapshot_path(version))
 
+    def commit(self, version: int) -> None:
+        """Mark snapshot ``version`` complete (for snapshots written in several parts)."""
+        fs, marker = _fs(self.spark, f"{self.snapshot_path(version)}/_SUCCESS")
+        fs.create(marker, True).close()
+
     def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
