@@ -138,9 +138,9 @@ def kept_terms(search_terms: DataFrame) -> DataFrame:
     )
 
 
-def focus_term(spark_df_any: DataFrame, term: str) -> DataFrame:
-    """A one-row term table for a single focus term (blank terms give no row)."""
-    spark = spark_df_any.sparkSession
+def focus_term(like: DataFrame, term: str) -> DataFrame:
+    """A one-row term table for a single focus term (blank terms give no row), in ``like``'s session."""
+    spark = like.sparkSession
     rows = [] if not term.strip() else [(1, term.lower())]
     return spark.createDataFrame(rows, "term_id bigint, searchQuery string")
 

@@ -76,7 +76,7 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
         (F.size(pieces) > 0) & (F.element_at(pieces, -1) == ""),
         F.slice(pieces, 1, F.size(pieces) - 1),
     ).otherwise(pieces)
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     return text.select(F.posexplode(lines).alias("pos", "word")).select(
         "word", (F.col("pos") + 1).cast("bigint").alias("line_no")
     )
