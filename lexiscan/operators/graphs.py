@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscan.operators.posts import distinct_posts
+from lexiscan.sources.sinks import checkpoint
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:

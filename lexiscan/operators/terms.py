@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from lexiscan.functions.scoring import floored_idf, integer_ratio
 from lexiscan.functions.text import article_body, is_blank, occurrences, word_count
+from lexiscan.sources.sinks import checkpoint
 from lexiscan.operators.ordering import dense_bounds, row_number_gapless, running_offset
 
 ARTICLE_FIELDS = ["title", "description", "content"]
@@ -187,7 +188,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     Used for narrow intermediates that a plan reads twice: the expensive plan
     behind them runs once, and a lost executor does not bring it back.
     """
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def _matches_with_counts(matches: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +21,28 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when neither the setting nor the context's checkpoint directory is
-    set: scratch data must live on storage every executor can reach.
+    The context's checkpoint directory is set from it when missing, so
+    ``DataFrame.checkpoint`` works.  Without the setting, a local session
+    (master ``local``) gets a fresh temporary folder; on a cluster this
+    raises, since scratch data must live on storage every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="lexiscan-checkpoint-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` (eagerly) under the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/lexiscan/{name}/{uuid.uuid4().hex}"
