@@ -20,6 +20,7 @@ from lexiscan.operators.annotations import consensus
 from lexiscan.operators.articles import distinct_bodies
 from lexiscan.operators.posts import distinct_posts
 from lexiscan.operators.sentiment import score_posts
+from lexiscan.sources.sinks import checkpoint
 
 LABEL_INDEX = {"positive": 0.0, "negative": 1.0, "neutral": 2.0}
 
@@ -71,7 +72,8 @@ def label_trained_sentiment(
     index = F.create_map(*[x for k, v in LABEL_INDEX.items() for x in (F.lit(k), F.lit(v))])
     data = features.join(labels, "tweet_id", "left").withColumn("y", index[F.col("label")])
     in_training = F.col("y").isNotNull() & (F.col("tweet_id") % holdout_modulus != 0)
-    data = data.withColumn("in_training", F.coalesce(in_training, F.lit(False)))
+    # Narrow feature table, read by the fit and again by the predictions.
+    data = checkpoint(data.withColumn("in_training", F.coalesce(in_training, F.lit(False))))
 
     pipeline = Pipeline(
         stages=[
