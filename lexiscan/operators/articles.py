@@ -24,6 +24,7 @@ from lexiscan.operators.terms import (
     term_match,
     unnumbered_corpus,
     with_body,
+    with_each_term,
 )
 from lexiscan.functions.text import post_tokens
 
@@ -193,7 +194,7 @@ def term_daily_df(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     per_day = bodies.groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("articles"))
     hits = term_match(bodies, terms).groupBy("term_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
     return (
-        per_day.crossJoin(terms.select("term_id"))
+        with_each_term(per_day, terms)
         .join(hits, ["term_id", "day"], "left")
         .select("term_id", "day", "articles", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"))
     )
@@ -210,7 +211,7 @@ def term_df_by_source(responses: DataFrame, search_terms: DataFrame) -> DataFram
         .agg(F.count(F.lit(1)).cast("bigint").alias("df"))
         .select(F.col("term_id").alias("_tid"), F.col("source_name").alias("_src"), "df")
     )
-    grid = per_source.crossJoin(terms.select("term_id"))
+    grid = with_each_term(per_source, terms)
     on = grid["source_name"].eqNullSafe(hits["_src"]) & (grid["term_id"] == hits["_tid"])
     df = F.coalesce(F.col("df"), F.lit(0)).cast("bigint")
     return grid.join(hits, on, "left").select(
@@ -268,7 +269,7 @@ def idf_by_query(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     n = responses.groupBy("query").agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).cast("bigint").alias("N"))
     hits = term_match(corpus, terms).groupBy("query", "term_id").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
     return (
-        n.crossJoin(terms.select("term_id"))
+        with_each_term(n, terms)
         .join(hits, ["query", "term_id"], "left")
         .select("query", "term_id", F.col("N").alias("totalDocuments"), F.coalesce("df", F.lit(0)).cast("bigint").alias("documentFrequency"))
         .withColumn("ratio", integer_ratio("totalDocuments", "documentFrequency"))

@@ -165,6 +165,20 @@ def term_match(bodies: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def with_each_term(df: DataFrame, terms: DataFrame) -> DataFrame:
+    """Repeat each row of ``df`` once per kept term, adding ``term_id``.
+
+    The term ids are gathered into one row (the list is count-checked to at
+    most ``MAX_TERMS``), attached to every row and exploded, so a grid of
+    groups and terms never joins two tables that grow with the data.
+    """
+    n = terms.count()
+    if n > MAX_TERMS:
+        raise ValueError(f"{n} search terms; at most {MAX_TERMS} are supported")
+    ids = terms.agg(F.array_sort(F.collect_list("term_id")).alias("_term_ids"))
+    return df.crossJoin(F.broadcast(ids)).select(*df.columns, F.explode("_term_ids").alias("term_id"))
+
+
 def document_frequency(matches: DataFrame, terms: DataFrame) -> DataFrame:
     """``term_id, searchQuery, df`` for every kept term, 0 for a term without match."""
     counts = matches.groupBy("term_id").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
