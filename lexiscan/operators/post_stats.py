@@ -210,18 +210,27 @@ def tweet_quarantine(tweets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posts the sentiment job cannot score or attribute, one row per reason.
 
     Reasons: ``null_text``, ``too_short`` (under two UTF-16 units),
-    ``no_tokens`` and ``unknown_user``.
+    ``no_tokens`` and ``unknown_user``.  Authors are reduced to distinct ids
+    before they meet the accounts table, and posts are then joined only to the
+    unknown authors (usually a handful, broadcast at run time when small), so
+    an author with a tenth of all posts never forms a skewed join key against
+    the full accounts table.
     """
     posts = distinct_posts(tweets, ["tweet_id", "user_id", "text"])
-    known = accounts.select("user_id", F.lit(True).alias("_known"))
-    checked = posts.join(known, "user_id", "left")
+    unknown = (
+        posts.select("user_id")
+        .distinct()
+        .join(accounts.select("user_id"), "user_id", "left_anti")
+        .withColumn("_unknown", F.lit(True))
+    )
+    checked = posts.join(unknown, "user_id", "left")
     text = F.col("text")
     reasons = F.array_compact(
         F.array(
             F.when(text.isNull(), F.lit("null_text")),
             F.when(text.isNotNull() & ~utf16_at_least_two(text), F.lit("too_short")),
             F.when(utf16_at_least_two(text) & ~has_tokens(text), F.lit("no_tokens")),
-            F.when(F.col("_known").isNull(), F.lit("unknown_user")),
+            F.when(F.col("_unknown"), F.lit("unknown_user")),
         )
     )
     return checked.select("tweet_id", F.explode(reasons).alias("reason"))
