@@ -110,3 +110,57 @@ def test_hashtag_stream_matches_batch_counts(spark, scratch):
                     expected[(start, t)] = expected.get((start, t), 0) + 1
     got = {(r["window_start"], r["hashtag"]): r["posts"] for r in streamed.collect()}
     assert got == expected
+
+
+def _responses(spark, folder, first_id, count, parts):
+    # News responses made up for the test: repeated urls, null elements, failures.
+    def art(i, j):
+        text = "Canada harbour news" if (i + j) % 3 == 0 else "markets and ferry strike"
+        return {"source": {"id": None, "name": f"S{j % 2}"}, "author": None, "title": f"t{i}-{j}",
+                "description": None, "url": f"u{(i * 7 + j) % 11}", "url_to_image": None,
+                "published_at": None, "content": text}
+    rows = []
+    for i in range(first_id, first_id + count):
+        status = "error" if i % 7 == 0 else "ok"
+        arts = None if status == "error" else [art(i, j) if j != 1 else None for j in range(i % 4)]
+        rows.append((i, T0 + dt.timedelta(hours=(i * 5) % 17), "q", status, 3, arts))
+    size = (count + parts - 1) // parts
+    for p in range(parts):
+        chunk = rows[p * size:(p + 1) * size]
+        spark.createDataFrame(chunk, schemas.NEWS_RESPONSES).coalesce(1).write.parquet(
+            f"{folder}/part{first_id:03d}-{p:02d}"
+        )
+    return rows
+
+
+def test_news_streams_match_batch_after_restart(spark, scratch):
+    from lexiscan.operators import articles as ar
+
+    src, out, alerts_out = f"{scratch}/in", f"{scratch}/out", f"{scratch}/alerts"
+    terms = spark.createDataFrame(
+        [(1, "Canada", T0), (2, "ferry strike", T0), (3, "  ", T0)], schemas.SEARCH_TERMS
+    )
+    rows = _responses(spark, src, 1, 12, 3)
+    jobs.news_stream_ingest(spark, f"{src}/*", out, max_files_per_trigger=1)
+    jobs.term_alert_stream(spark, f"{src}/*", terms, alerts_out, max_files_per_trigger=1)
+    rows += _responses(spark, src, 13, 12, 3)
+    articles = jobs.news_stream_ingest(spark, f"{src}/*", out, max_files_per_trigger=1)
+    alerts = jobs.term_alert_stream(spark, f"{src}/*", terms, alerts_out, max_files_per_trigger=1)
+
+    responses = spark.createDataFrame(rows, schemas.NEWS_RESPONSES)
+    assert rows_of(articles) == rows_of(ar.article_table(responses))
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("response_id", "status")
+    assert rows_of(quarantine) == rows_of(ar.response_quarantine(responses))
+
+    expected = {}
+    for rid, fetched, _, _, _, arts in rows:
+        for a in arts or []:
+            if a is None:
+                continue
+            body = f"{a['content']} null {a['title']}".lower()
+            for tid, q in [(1, "canada"), (2, "ferry strike")]:
+                if q in body:
+                    key = (tid, a["url"])
+                    expected[key] = min(expected.get(key, (fetched, rid)), (fetched, rid))
+    got = {(r["term_id"], r["url"]): (r["first_fetched_at"], r["response_id"]) for r in alerts.collect()}
+    assert got == expected
