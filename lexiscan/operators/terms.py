@@ -30,37 +30,47 @@ ARTICLE_FIELDS = ["title", "description", "content"]
 # ---------------------------------------------------------------------------
 
 
-def article_corpus(responses: DataFrame, fields: list[str] | None = None, **bucket_kwargs) -> DataFrame:
-    """Unnest responses into ``article_id, response_id, position, is_null`` plus ``fields``.
+def response_offsets(responses: DataFrame, **bucket_kwargs) -> DataFrame:
+    """``response_id, _start``: the id of each response's first article.
 
-    Null arrays add nothing; null elements are kept (``is_null`` true, fields
-    null) because they count towards the corpus size.
+    A running sum of array sizes in ``(fetched_at, response_id)`` order, over
+    a narrow projection: only ids, times and sizes are shuffled, never the
+    article text.
     """
-    fields = ARTICLE_FIELDS if fields is None else fields
     sized = responses.select(
-        "response_id",
-        "fetched_at",
-        "articles",
-        F.coalesce(F.size("articles"), F.lit(0)).alias("_n"),
+        "response_id", "fetched_at", F.coalesce(F.size("articles"), F.lit(0)).alias("_n")
     )
-    offsets = running_offset(
+    return running_offset(
         sized,
         order_by=["fetched_at", "response_id"],
         bucket_on=F.unix_micros("fetched_at"),
         weight=F.col("_n"),
         out="_start",
         **bucket_kwargs,
-    )
-    exploded = offsets.select(
-        "response_id", "_start", F.posexplode("articles").alias("position", "a")
-    )
-    return exploded.select(
-        (F.col("_start") + F.col("position")).cast("bigint").alias("article_id"),
-        "response_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("a").isNull().alias("is_null"),
-        *[_field(f) for f in fields],
-    )
+    ).select("response_id", "_start")
+
+
+def with_article_ids(rows: DataFrame, responses: DataFrame, **bucket_kwargs) -> DataFrame:
+    """Add ``article_id`` (0-based corpus place) to rows carrying ``response_id, position``.
+
+    Joins the narrow per-response offsets, so numbering a few matched rows
+    never moves the corpus text.
+    """
+    offsets = response_offsets(responses, **bucket_kwargs)
+    return rows.join(offsets, "response_id").withColumn(
+        "article_id", (F.col("_start") + F.col("position")).cast("bigint")
+    ).drop("_start")
+
+
+def article_corpus(responses: DataFrame, fields: list[str] | None = None, **bucket_kwargs) -> DataFrame:
+    """Unnest responses into ``article_id, response_id, position, is_null`` plus ``fields``.
+
+    Null arrays add nothing; null elements are kept (``is_null`` true, fields
+    null) because they count towards the corpus size.
+    """
+    fields = ARTICLE_FIELDS if fields is None else fields
+    rows = with_article_ids(unnumbered_corpus(responses, fields, keys=True), responses, **bucket_kwargs)
+    return rows.select("article_id", "response_id", "position", "is_null", *fields)
 
 
 def _field(name: str) -> Column:
@@ -69,13 +79,20 @@ def _field(name: str) -> Column:
     return F.col(f"a.{name}").alias(name)
 
 
-def unnumbered_corpus(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """The corpus without article ids, for statistics that never name an article:
-    ``is_null`` plus ``fields``, one row per element of every articles array."""
+def unnumbered_corpus(responses: DataFrame, fields: list[str] | None = None, keys: bool = False) -> DataFrame:
+    """The corpus without article ids: ``is_null`` plus ``fields``, one row per
+    element of every articles array; ``keys=True`` adds ``response_id`` and the
+    0-based ``position`` so ids can be attached later."""
     fields = ARTICLE_FIELDS if fields is None else fields
-    return responses.select(F.explode("articles").alias("a")).select(
-        F.col("a").isNull().alias("is_null"), *[_field(f) for f in fields]
-    )
+    if keys:
+        exploded = responses.select("response_id", F.posexplode("articles").alias("position", "a")).select(
+            "response_id", F.col("position").cast("int").alias("position"), "a"
+        )
+        lead = ["response_id", "position"]
+    else:
+        exploded = responses.select(F.explode("articles").alias("a"))
+        lead = []
+    return exploded.select(*lead, F.col("a").isNull().alias("is_null"), *[_field(f) for f in fields])
 
 
 def corpus_size(corpus: DataFrame) -> DataFrame:
@@ -209,6 +226,22 @@ def _matches_with_counts(matches: DataFrame) -> DataFrame:
     return matches.withColumn("f", occurrences("body", "searchQuery")).withColumn("m", word_count("body"))
 
 
+def numbered_matches(
+    responses: DataFrame, terms: DataFrame, fields: list[str] | None = None, **bucket_kwargs
+) -> DataFrame:
+    """``term_id, article_id, f, m`` plus ``fields`` for every (term, article) match.
+
+    The corpus is unnested and matched in place; only the narrow match rows
+    are joined to the per-response offsets to receive their article ids.
+    """
+    fields = list(fields or [])
+    corpus = with_body(unnumbered_corpus(responses, sorted(set(fields) | set(ARTICLE_FIELDS)), keys=True))
+    matched = _matches_with_counts(term_match(corpus, terms)).select(
+        "term_id", "response_id", "position", "f", "m", *fields
+    )
+    return with_article_ids(matched, responses, **bucket_kwargs).select("term_id", "article_id", "f", "m", *fields)
+
+
 # ---------------------------------------------------------------------------
 # Reports and derived statistics
 # ---------------------------------------------------------------------------
@@ -247,12 +280,9 @@ def term_matches(
     empty piece included).  ``fields`` carries original article fields along.
     """
     fields = [] if fields is None else fields
-    corpus = with_body(article_corpus(responses, fields=sorted(set(fields) | set(ARTICLE_FIELDS)), **bucket_kwargs))
     # The narrow match table feeds both the per-bucket totals and the numbering;
     # checkpointing it runs the substring join once.
-    matched = _materialize(
-        _matches_with_counts(term_match(corpus, terms)).select("term_id", "article_id", "f", "m", *fields)
-    )
+    matched = _materialize(numbered_matches(responses, terms, fields, **bucket_kwargs))
     # Article ids are dense 0..N-1, so the buckets follow from N alone.
     n = responses.agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).alias("N"))
     return row_number_gapless(
@@ -284,12 +314,11 @@ def top_article_report(responses: DataFrame, term: str) -> DataFrame:
     aggregated ``max_by``; only then is its ordinal among matches counted.
     """
     terms = focus_term(responses, term)
-    corpus = with_body(article_corpus(responses))
     # Read twice (winner, then its ordinal): checkpointed so the substring join runs once.
     matched = _materialize(
-        _matches_with_counts(term_match(corpus, terms))
-        .select("article_id", "f", "m", "content", "description", "title")
-        .withColumn("rel", (F.col("f") / F.col("m")).cast("double"))
+        numbered_matches(responses, terms, ["content", "description", "title"]).withColumn(
+            "rel", (F.col("f") / F.col("m")).cast("double")
+        )
     )
     best = matched.agg(
         F.max_by(
@@ -308,10 +337,9 @@ def top_article_report(responses: DataFrame, term: str) -> DataFrame:
 
 def tf_idf(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term and matching article: ``tf = f / m``, the report's ``idf`` and their product."""
-    corpus = with_body(article_corpus(responses))
     terms = kept_terms(search_terms)
     # Read twice (per-pair tf, per-term df): checkpointed so the substring join runs once.
-    matched = _materialize(_matches_with_counts(term_match(corpus, terms)).select("term_id", "article_id", "f", "m"))
+    matched = _materialize(numbered_matches(responses, terms))
     idf = idf_table(document_frequency(matched, terms), responses_corpus_size(responses)).select("term_id", "idf")
     return (
         matched.join(idf, "term_id")
@@ -338,8 +366,7 @@ def tf_idf_top_term_per_article(responses: DataFrame, search_terms: DataFrame) -
 
 def top_article_by_count(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term, the article with the most occurrences (ties to the smaller id)."""
-    corpus = with_body(article_corpus(responses))
-    matched = _matches_with_counts(term_match(corpus, kept_terms(search_terms)))
+    matched = numbered_matches(responses, kept_terms(search_terms), ["title", "description", "content"])
     return matched.groupBy("term_id").agg(
         F.max_by(
             F.struct("article_id", "f", "title", "description", "content"),
@@ -355,8 +382,7 @@ def top_articles_per_term(responses: DataFrame, search_terms: DataFrame, k: int
     shuffle, so a term matching most of the corpus sends only ``k`` rows per
     map task.
     """
-    corpus = with_body(article_corpus(responses))
-    matched = _matches_with_counts(term_match(corpus, kept_terms(search_terms))).withColumn(
+    matched = numbered_matches(responses, kept_terms(search_terms), ["title"]).withColumn(
         "rel", (F.col("f") / F.col("m")).cast("double")
     )
     w = Window.partitionBy("term_id").orderBy(F.col("rel").desc(), F.col("article_id").asc())

@@ -128,15 +128,21 @@ def lexicon_match(spark: SparkSession, root: str) -> DataFrame:
 
 def term_match_job(spark: SparkSession, root: str) -> DataFrame:
     """Every (kept term, article) pair whose body contains the term."""
-    corpus = tm.with_body(tm.article_corpus(rd.news_responses(spark, root)))
-    return tm.term_match(corpus, _kept_terms(spark, root)).select("term_id", "article_id")
+    return tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root)).select("term_id", "article_id")
 
 
 def article_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each kept term's densest article with its original, uncleaned fields."""
-    top = top_match(spark, root)
-    fields = tm.article_corpus(rd.news_responses(spark, root)).select("article_id", "title", "content", "description")
-    return top.join(fields, "article_id").select("term_id", "article_id", "rel", "title", "content", "description")
+    fields = ["title", "content", "description"]
+    matched = tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root), fields).withColumn(
+        "rel", (F.col("f") / F.col("m")).cast("double")
+    )
+    best = F.max_by(
+        F.struct("article_id", "rel", *fields), F.struct(F.col("rel"), (-F.col("article_id")).alias("neg"))
+    )
+    return matched.groupBy("term_id").agg(best.alias("w")).select(
+        "term_id", "w.article_id", "w.rel", "w.title", "w.content", "w.description"
+    )
 
 
 # Aggregations --------------------------------------------------------------------
