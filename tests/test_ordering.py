@@ -39,3 +39,32 @@ def test_null_bucket_keys_sort_first(spark):
     df = spark.createDataFrame([(None, 1), (5, 2), (3, 3)], "k bigint, id bigint")
     got = {r["id"]: r["row_number"] for r in row_number_gapless(df, ["k", "id"], F.col("k")).collect()}
     assert got == {1: 1, 3: 2, 2: 3}
+
+
+def test_small_buckets_on_sample_tables_match_sql(spark, data_dir):
+    import duckdb
+
+    from conftest import TABLES, normalize, sort_key
+    from lexiscan.operators import lexicon as lx
+    from lexiscan.operators import sentiment as st
+    from lexiscan.operators import sql
+    from lexiscan.operators import terms as tm
+    from lexiscan.sources import readers as rd
+
+    root = f"{data_dir}/sf0.001"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+    lexicon = lx.lexicon_load(rd.positive_lexicon(spark, root), rd.negative_lexicon(spark, root))
+    cases = [
+        ("sentiment_report", st.sentiment_report(rd.tweets(spark, root), lexicon, rows_per_bucket=50)),
+        ("term_matches", tm.term_matches(rd.news_responses(spark, root), tm.kept_terms(rd.search_terms(spark, root)), rows_per_bucket=3)),
+    ]
+    for name, df in cases:
+        got = sorted((normalize(tuple(r)) for r in df.collect()), key=sort_key)
+        res = con.execute(sql.load(name))
+        names = [d[0].lower() for d in res.description]
+        order = [names.index(c.lower()) for c in df.columns]
+        want = sorted((normalize(tuple(r[i] for i in order)) for r in res.fetchall()), key=sort_key)
+        assert got == want, name
