@@ -3,8 +3,9 @@
 Following parent links to the root uses pointer jumping: every unresolved
 post replaces its pointer with its pointer's pointer, so a chain of length L
 resolves in about log2(L) rounds, each one an ordinary join.  Each round's
-result is checkpointed to the session's checkpoint folder, which cuts the
-lineage and keeps a lost executor from replaying earlier rounds.
+newly jumped rows are checkpointed to the session's checkpoint folder, which
+cuts the lineage and keeps a lost executor from replaying earlier rounds;
+rows already resolved are never rewritten.
 
 PageRank is the power iteration written as a join of ranks with the
 normalised edge table and an aggregation by destination.
@@ -31,6 +32,10 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     ``nodes`` has one row per ``id``; a ``parent`` that is null or not an ``id``
     makes the node a root (depth 0).  Nodes on a cycle, or leading into one,
     get null ``root`` and ``depth``.  Returns ``id, root, depth``.
+
+    Resolved rows are written once and never again; each round checkpoints
+    only the rows that are still jumping, which after the first rounds are a
+    small share of all posts.
     """
     ids = nodes.select(F.col("id").alias("_pid"))
     linked = nodes.join(ids, F.col("parent") == F.col("_pid"), "left").select(
@@ -46,21 +51,31 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     )
     n = state.count()
     rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(n, 2)))) + 2
+    resolved = [state.where(F.col("done"))]
+    active = state.where(~F.col("done"))
     for _ in range(rounds):
-        active = state.where(~F.col("done"))
         if active.isEmpty():
             break
-        lookup = state.select(
+        current = resolved[0]
+        for part in resolved[1:] + [active]:
+            current = current.unionByName(part)
+        lookup = current.select(
             F.col("id").alias("_h"), F.col("hop").alias("_hop"), F.col("dist").alias("_dist"), F.col("done").alias("_done")
         )
-        jumped = active.join(lookup, F.col("hop") == F.col("_h"), "inner").select(
-            "id",
-            F.col("_hop").alias("hop"),
-            (F.col("dist") + F.col("_dist")).alias("dist"),
-            F.col("_done").alias("done"),
+        jumped = _checkpoint(
+            active.join(lookup, F.col("hop") == F.col("_h"), "inner").select(
+                "id",
+                F.col("_hop").alias("hop"),
+                (F.col("dist") + F.col("_dist")).alias("dist"),
+                F.col("_done").alias("done"),
+            )
         )
-        state = _checkpoint(state.where(F.col("done")).unionByName(jumped))
-    return state.select(
+        resolved.append(jumped.where(F.col("done")))
+        active = jumped.where(~F.col("done"))
+    result = active
+    for part in resolved:
+        result = result.unionByName(part)
+    return result.select(
         "id",
         F.when(F.col("done"), F.col("hop")).alias("root"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
