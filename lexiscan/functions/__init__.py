@@ -5,6 +5,7 @@ from lexiscan.functions.text import (
     RT_TAILS,
     article_body,
     clean_letters,
+    has_tokens,
     is_blank,
     occurrences,
     post_tokens,
@@ -20,6 +21,7 @@ __all__ = [
     "article_body",
     "clean_letters",
     "floored_idf",
+    "has_tokens",
     "integer_ratio",
     "is_blank",
     "occurrences",
