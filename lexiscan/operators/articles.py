@@ -15,6 +15,7 @@ from lexiscan.functions.scoring import floored_idf, integer_ratio, utc_date
 from lexiscan.operators.sentiment import polarity_counts, score_posts
 from lexiscan.operators.terms import (
     ARTICLE_FIELDS,
+    article_count,
     corpus_size,
     distinct_articles,
     document_frequency,
@@ -266,7 +267,7 @@ def idf_by_query(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
         )
     )
     terms = kept_terms(search_terms)
-    n = responses.groupBy("query").agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).cast("bigint").alias("N"))
+    n = responses.groupBy("query").agg(F.sum(article_count()).cast("bigint").alias("N"))
     hits = term_match(corpus, terms).groupBy("query", "term_id").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
     return (
         with_each_term(n, terms)

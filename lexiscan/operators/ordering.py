@@ -1,17 +1,15 @@
 """Gapless numbering and running offsets without a single-task window.
 
 A global ``row_number()`` (or one partitioned by a single hot key) moves every
-row into one task.  Here the rows are cut into buckets along a numeric column
-that rises with the sort order; each bucket is numbered in its own task, the
-per-bucket totals (a table of at most ``max_buckets`` rows per partition key)
-get a running sum, and the offsets are joined back on the bucket.
-
-The rows are shuffled once, by ``(partition keys, bucket)``, for the
-in-bucket running sums.  The per-bucket totals are a second, narrow pass: over
-``df`` itself, or over a cheaper frame with the same totals (``totals_from``)
-when ``df`` is expensive to compute.  The bucket width comes from exact
-``min``/``max``/``count`` aggregates, so it is deterministic when a lost task
-is recomputed.
+row into one task.  Here the rows are range-partitioned by the partition keys
+and the full sort order, which cuts them at sampled quantiles: sparse keys,
+outliers and bursts all give partitions of about equal size.  Each row keeps the
+number of its partition as its bucket.  Buckets are summed, the few totals get
+a running sum, and each row adds its place within its own bucket.
+
+The bucketed rows are written once to the shared checkpoint folder, since
+quantiles could be cut elsewhere if a lost task were computed again.  Pass
+narrow rows and join the numbers back where rows carry long texts.
 """
 
 from __future__ import annotations
@@ -20,127 +18,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 1 << 16
-
-
-def _n_buckets(n: Column, rows_per_bucket: int, max_buckets: int) -> Column:
-    return F.greatest(F.lit(1), F.least(F.lit(max_buckets), F.ceil(n / F.lit(rows_per_bucket))))
-
-
-def bucket_bounds(
-    source: DataFrame,
-    on: Column,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
-    """One row, ``_lo, _step``: equal-width buckets over the values of ``on`` in ``source``.
-
-    ``source`` only needs to span the values that will be bucketed (a cheap
-    scan of the sort key is enough); its row count sets the number of buckets.
-    """
-    return (
-        source.select(on.cast("bigint").alias("_b"))
-        .agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .select(
-            "_lo",
-            ((F.col("_hi") - F.col("_lo")) / _n_buckets(F.col("_n"), rows_per_bucket, max_buckets))
-            .cast("bigint")
-            .alias("_step"),
-        )
-    )
-
+from lexiscan.sources.sinks import materialize
 
-def dense_bounds(
-    n: DataFrame,
-    column: str = "N",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> DataFrame:
-    """Bucket bounds for dense ids ``0 .. N-1`` given a one-row frame holding ``N``."""
-    total = F.col(column)
-    return n.select(
-        F.lit(0).cast("bigint").alias("_lo"),
-        ((total - 1) / _n_buckets(total, rows_per_bucket, max_buckets)).cast("bigint").alias("_step"),
-    )
 
-
-def _with_bucket(df: DataFrame, bounds: DataFrame, bucket_on: Column) -> DataFrame:
-    b = bucket_on.cast("bigint")
-    return (
-        df.crossJoin(bounds)
-        .withColumn(
-            "_bucket",
-            F.when(b.isNull(), F.lit(-1).cast("bigint")).otherwise(
-                ((b - F.col("_lo")) / (F.greatest(F.col("_step"), F.lit(0)) + 1)).cast("bigint")
-            ),
-        )
-        .drop("_lo", "_step")
-    )
+def with_buckets(df: DataFrame, sort_by: list[str | Column], buckets: int | None = None) -> DataFrame:
+    """Add ``_bucket``: increasing along ``sort_by``, with about equally many rows each."""
+    count = [] if buckets is None else [buckets]
+    return materialize(df.repartitionByRange(*count, *sort_by).withColumn("_bucket", F.spark_partition_id()), "buckets")
 
 
 def running_offset(
     df: DataFrame,
     order_by: list[str | Column],
-    bucket_on: Column,
     weight: Column | None = None,
     partition_by: list[str] | None = None,
     out: str = "_offset",
-    bounds: DataFrame | None = None,
-    totals_from: DataFrame | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add column ``out``: the sum of ``weight`` over rows that sort before this one.
 
-    ``order_by`` is the full sort order within ``partition_by``.  ``bucket_on``
-    is a numeric column that never decreases along ``order_by`` (usually its
-    first key, or that key in microseconds).  ``weight`` defaults to 1, which
-    makes ``out + 1`` the row number.  Rows tied on the whole order get offsets
-    in an arbitrary order among themselves, as any row number does.
-
-    ``bounds`` (from :func:`bucket_bounds` or :func:`dense_bounds`) lets the
-    caller derive the bucket width from a cheap input instead of ``df``.
-    ``totals_from`` is a frame with the same ``bucket_on``, ``weight`` and
-    ``partition_by`` columns whose weights add up to the same per-bucket
-    totals as ``df`` (for instance the raw rows before an expensive per-key
-    step); when given, ``df`` is evaluated once.
+    ``order_by`` is the full sort order within ``partition_by``; nulls come
+    first.  ``weight`` defaults to 1, which makes ``out + 1`` the row number.
+    Rows tied on the whole order get offsets in an arbitrary order among
+    themselves, as any row number does.  ``buckets`` defaults to the session's
+    number of shuffle partitions.
     """
     partition_by = list(partition_by or [])
-    weight = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    if bounds is None:
-        bounds = bucket_bounds(df, bucket_on, rows_per_bucket, max_buckets)
-    keys = partition_by + ["_bucket"]
-
-    bucketed = _with_bucket(df, bounds, bucket_on).withColumn("_w", weight)
-    source = bucketed if totals_from is None else _with_bucket(totals_from, bounds, bucket_on).withColumn("_w", weight)
-
-    totals = source.groupBy(*keys).agg(F.sum("_w").alias("_total"))
-    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    weight = F.lit(1) if weight is None else weight
+    bucketed = with_buckets(df.withColumn("_w", weight.cast("bigint")), [*partition_by, *order_by], buckets)
+    keys = [*partition_by, "_bucket"]
+
+    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*keys).agg(F.sum("_w").alias("_total"))
+    bases = totals.select(
+        *(F.col(k).alias(f"_key_{k}") for k in keys), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base")
     )
-    offsets = totals.select(*keys, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
 
-    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = bucketed.withColumn("_incl", F.sum("_w").over(within))
+    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = bucketed.withColumn("_incl", F.sum("_w").over(within))
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
     return (
-        numbered.join(offsets, keys, "inner")
+        placed.join(bases, same)
         .withColumn(out, (F.col("_base") + F.col("_incl") - F.col("_w")).cast("bigint"))
-        .drop("_base", "_incl", "_w", "_bucket")
+        .drop("_base", "_incl", "_w", "_bucket", *(f"_key_{k}" for k in keys))
     )
 
 
 def row_number_gapless(
     df: DataFrame,
     order_by: list[str | Column],
-    bucket_on: Column,
     partition_by: list[str] | None = None,
     out: str = "row_number",
-    **kwargs,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... along ``order_by`` within ``partition_by``, without gaps."""
-    return running_offset(
-        df, order_by, bucket_on, partition_by=partition_by, out="_rn0", **kwargs
-    ).withColumn(out, F.col("_rn0") + 1).drop("_rn0")
+    numbered = running_offset(df, order_by, partition_by=partition_by, out="_rn0", buckets=buckets)
+    return numbered.withColumn(out, F.col("_rn0") + 1).drop("_rn0")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexiscan.functions.scoring import polarity
 from lexiscan.functions.text import has_tokens, utf16_at_least_two
-from lexiscan.operators.ordering import bucket_bounds, running_offset
+from lexiscan.operators.ordering import running_offset
 from lexiscan.operators.posts import with_tokens
 
 REPORT_COLUMNS = ["tweetNumber", "tweet", "positiveWords", "negativeWords", "polarity"]
@@ -135,7 +135,7 @@ def sentiment_report(
     lexicon: DataFrame,
     rt_rule: str = "tails",
     fold_case: bool = False,
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The numbered sentiment report, one row per delivered post with usable text.
 
@@ -155,29 +155,21 @@ def sentiment_report(
     # counts the copies with a hash aggregation.
     per_post = kept.groupBy("tweet_id", "received_at", "text").agg(F.count(F.lit(1)).alias("copies"))
     scored = score_posts(
-        with_tokens(per_post, rt_rule=rt_rule, fold_case=fold_case).drop("text"), lexicon, words=True, keep_tokens=True
+        with_tokens(per_post.withColumn("_version", F.xxhash64("text")), rt_rule=rt_rule, fold_case=fold_case).drop("text"),
+        lexicon, words=True, keep_tokens=True
     )
     has = F.size("tokens") > 0
 
-    # Bounds and per-bucket totals come from the delivered rows (one per copy)
-    # and a single regex search per row, so the scoring plan runs once.
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    received = F.unix_micros("received_at")
-    raw_weights = kept.select(
-        "received_at", F.when(has_tokens("text", rt_rule), 1).otherwise(0).alias("_weight")
-    )
-    numbered = running_offset(
-        scored.select(
-            "tweet_id", "received_at", "copies", "tokens", "positive_words", "negative_words", "polarity",
-            F.when(has, F.col("copies")).otherwise(0).alias("_weight"),
-        ),
-        order_by=["received_at", "tweet_id"],
-        bucket_on=received,
-        weight=F.col("_weight"),
-        bounds=bucket_bounds(kept, received, **kwargs),
-        totals_from=raw_weights,
-        out="_start",
+    # Only ids, times and weights are numbered; the numbers join the scored posts on those.
+    version = F.xxhash64("text").alias("_version")
+    weights = per_post.select(
+        "tweet_id", "received_at", version, F.when(has_tokens("text", rt_rule), F.col("copies")).otherwise(0).alias("_weight")
     )
+    starts = running_offset(
+        weights, ["received_at", "tweet_id", "_version"], weight=F.col("_weight"), out="_start", buckets=buckets
+    ).select(*(F.col(c).alias(f"_n_{c}") for c in ("tweet_id", "received_at", "_version")), "_start")
+    same = [scored[c].eqNullSafe(starts[f"_n_{c}"]) for c in ("tweet_id", "received_at", "_version")]
+    numbered = scored.join(starts, same)
     copies = flatten_scored(numbered).select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
     return copies.select(
         "tweet_id",

@@ -4,7 +4,7 @@ The corpus is every element of every ``articles`` array; an article's id is its
 0-based place when responses are ordered by ``fetched_at`` then
 ``response_id`` and elements by position.  The ids come from a running sum of
 array sizes over the (narrow) responses, computed bucket by bucket, so no task
-ever sees the whole corpus.
+ever sees the whole corpus.  Array sizes are read off one small nested field.
 
 Terms match bodies by substring.  The term list is a short, fixed-size input,
 so the theta join ``contains(body, term)`` is planned as a broadcast nested
@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from lexiscan.functions.scoring import floored_idf, integer_ratio
 from lexiscan.functions.text import article_body, is_blank, occurrences, word_count
 from lexiscan.sources.sinks import checkpoint
-from lexiscan.operators.ordering import dense_bounds, row_number_gapless, running_offset
+from lexiscan.operators.ordering import row_number_gapless, running_offset
 
 ARTICLE_FIELDS = ["title", "description", "content"]
 
@@ -30,6 +30,12 @@ ARTICLE_FIELDS = ["title", "description", "content"]
 # ---------------------------------------------------------------------------
 
 
+def article_count(articles: str = "articles") -> Column:
+    """Elements of an articles array, 0 for null; scans only the ``published_at`` field."""
+    dates = F.col(f"{articles}.published_at")
+    return F.when(dates.isNotNull(), F.size(dates)).otherwise(0)
+
+
 def response_offsets(responses: DataFrame, **bucket_kwargs) -> DataFrame:
     """``response_id, _start``: the id of each response's first article.
 
@@ -37,13 +43,10 @@ def response_offsets(responses: DataFrame, **bucket_kwargs) -> DataFrame:
     a narrow projection: only ids, times and sizes are shuffled, never the
     article text.
     """
-    sized = responses.select(
-        "response_id", "fetched_at", F.coalesce(F.size("articles"), F.lit(0)).alias("_n")
-    )
+    sized = responses.select("response_id", "fetched_at", article_count().alias("_n"))
     return running_offset(
         sized,
         order_by=["fetched_at", "response_id"],
-        bucket_on=F.unix_micros("fetched_at"),
         weight=F.col("_n"),
         out="_start",
         **bucket_kwargs,
@@ -102,7 +105,7 @@ def corpus_size(corpus: DataFrame) -> DataFrame:
 
 def responses_corpus_size(responses: DataFrame) -> DataFrame:
     """One row, ``N``: the corpus size read off the array sizes, without unnesting."""
-    return responses.agg(F.coalesce(F.sum(F.coalesce(F.size("articles"), F.lit(0))), F.lit(0)).cast("bigint").alias("N"))
+    return responses.agg(F.coalesce(F.sum(article_count()), F.lit(0)).cast("bigint").alias("N"))
 
 
 def with_body(articles: DataFrame) -> DataFrame:
@@ -280,18 +283,13 @@ def term_matches(
     empty piece included).  ``fields`` carries original article fields along.
     """
     fields = [] if fields is None else fields
-    # The narrow match table feeds both the per-bucket totals and the numbering;
-    # checkpointing it runs the substring join once.
-    matched = _materialize(numbered_matches(responses, terms, fields, **bucket_kwargs))
-    # Article ids are dense 0..N-1, so the buckets follow from N alone.
-    n = responses.agg(F.sum(F.coalesce(F.size("articles"), F.lit(0))).alias("N"))
+    matched = numbered_matches(responses, terms, fields, **bucket_kwargs)
     return row_number_gapless(
         matched,
         order_by=["article_id"],
-        bucket_on=F.col("article_id"),
         partition_by=["term_id"],
         out="articleNumber",
-        bounds=dense_bounds(n, **bucket_kwargs),
+        **bucket_kwargs,
     ).select("term_id", "article_id", "articleNumber", "f", "m", *fields)
 
 

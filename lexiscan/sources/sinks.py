@@ -3,6 +3,7 @@
 - :func:`write_csv_report` writes a sorted CSV report with a header.
 - :func:`work_dir` hands out a fresh folder under the session's shared
   checkpoint directory for jobs that must materialize a table.
+- :func:`materialize` writes an intermediate table there and reads it back.
 - :class:`VersionedTable` is a keyed table kept as numbered Parquet snapshots,
   so a merge reads snapshot ``n`` and writes ``n + 1`` and a half-written
   snapshot is never read (no table format such as Delta is assumed).
@@ -48,6 +49,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexiscan/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps read the files, so a lost executor costs a
+    reread and never a second run of the shuffles or Python work above.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_report(
     df: DataFrame,
     path: str,

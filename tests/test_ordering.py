@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lexiscan.operators.ordering import row_number_gapless, running_offset
+from lexiscan.operators.ordering import row_number_gapless, running_offset, with_buckets
 
 
 def test_running_offset_matches_brute_force(spark):
@@ -14,7 +14,7 @@ def test_running_offset_matches_brute_force(spark):
     rows = [(rng.randint(0, 3), rng.randint(0, 50), i, rng.randint(0, 4)) for i in range(300)]
     df = spark.createDataFrame(rows, "p int, k bigint, id bigint, w bigint").repartition(7)
     got = running_offset(
-        df, ["k", "id"], F.col("k"), weight=F.col("w"), partition_by=["p"], out="off", rows_per_bucket=10
+        df, ["k", "id"], weight=F.col("w"), partition_by=["p"], out="off", buckets=30
     )
     result = {r["id"]: r["off"] for r in got.collect()}
     expected = {}
@@ -29,7 +29,7 @@ def test_running_offset_matches_brute_force(spark):
 def test_row_numbers_have_no_gaps_with_a_hot_key(spark):
     rows = [(0 if i % 3 else 1, i) for i in range(200)]
     df = spark.createDataFrame(rows, "p int, k bigint")
-    got = row_number_gapless(df, ["k"], F.col("k"), partition_by=["p"], rows_per_bucket=7)
+    got = row_number_gapless(df, ["k"], partition_by=["p"], buckets=30)
     for p in (0, 1):
         numbers = sorted(r["row_number"] for r in got.where(F.col("p") == p).collect())
         assert numbers == list(range(1, len(numbers) + 1))
@@ -37,10 +37,18 @@ def test_row_numbers_have_no_gaps_with_a_hot_key(spark):
 
 def test_null_bucket_keys_sort_first(spark):
     df = spark.createDataFrame([(None, 1), (5, 2), (3, 3)], "k bigint, id bigint")
-    got = {r["id"]: r["row_number"] for r in row_number_gapless(df, ["k", "id"], F.col("k")).collect()}
+    got = {r["id"]: r["row_number"] for r in row_number_gapless(df, ["k", "id"]).collect()}
     assert got == {1: 1, 3: 2, 2: 3}
 
 
+def test_buckets_stay_even_with_an_outlier_and_a_burst(spark):
+    one_early = spark.range(20_000).select(F.when(F.col("id") == 0, -(10**15)).otherwise(F.col("id")).alias("k"), "id")
+    burst = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("k"), "id")
+    for df in (one_early, burst):
+        largest = with_buckets(df, ["k", "id"], 20).groupBy("_bucket").count().agg(F.max("count")).first()[0]
+        assert largest < 3 * 20_000 / 20
+
+
 def test_small_buckets_on_sample_tables_match_sql(spark, data_dir):
     import duckdb
 
@@ -58,8 +66,8 @@ def test_small_buckets_on_sample_tables_match_sql(spark, data_dir):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     lexicon = lx.lexicon_load(rd.positive_lexicon(spark, root), rd.negative_lexicon(spark, root))
     cases = [
-        ("sentiment_report", st.sentiment_report(rd.tweets(spark, root), lexicon, rows_per_bucket=50)),
-        ("term_matches", tm.term_matches(rd.news_responses(spark, root), tm.kept_terms(rd.search_terms(spark, root)), rows_per_bucket=3)),
+        ("sentiment_report", st.sentiment_report(rd.tweets(spark, root), lexicon, buckets=40)),
+        ("term_matches", tm.term_matches(rd.news_responses(spark, root), tm.kept_terms(rd.search_terms(spark, root)), buckets=40)),
     ]
     for name, df in cases:
         got = sorted((normalize(tuple(r)) for r in df.collect()), key=sort_key)

@@ -68,7 +68,7 @@ def test_hand_fixture_report(spark):
 def test_numbering_spans_many_buckets_and_copies(spark):
     repeat = {1: 3, 4: 2, 7: 2}
     tweets = _tweets(spark, POSTS, repeat).repartition(5)
-    report = st.sentiment_report(tweets, _lexicon(spark), rows_per_bucket=2)
+    report = st.sentiment_report(tweets, _lexicon(spark), buckets=20)
     rows = report.collect()
     assert len(rows) == 9 + 2 + 1 + 1
     numbers = sorted(r["tweetNumber"] for r in rows if r["tweetNumber"] is not None)

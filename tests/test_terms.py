@@ -64,7 +64,7 @@ def test_idf_report_fixture(spark):
 
 
 def test_frequency_report_fixture(spark):
-    got = rows_of(tm.frequency_report(responses(spark), "Canada", rows_per_bucket=1))
+    got = rows_of(tm.frequency_report(responses(spark), "Canada", buckets=20))
     assert got == [(0, 1, 3.0, 6.0), (2, 2, 1.0, 8.0), (3, 3, 2.0, 4.0)]
 
 
@@ -82,7 +82,7 @@ def test_top_article_without_match_is_empty(spark):
 
 def test_matches_count_equals_document_frequency(spark):
     t = terms(spark, ["Canada", "Business", "a"])
-    m = tm.term_matches(responses(spark), tm.kept_terms(t), rows_per_bucket=1)
+    m = tm.term_matches(responses(spark), tm.kept_terms(t), buckets=20)
     per_term = {r["term_id"]: r["count"] for r in m.groupBy("term_id").count().collect()}
     dfs = {r["term_id"]: r["documentFrequency"] for r in tm.idf_report(responses(spark), t).collect()}
     assert per_term == {k: v for k, v in dfs.items() if v > 0}
