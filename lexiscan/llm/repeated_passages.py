@@ -100,6 +100,13 @@ def _pack(bucket: np.ndarray, columns: dict[str, np.ndarray], texts: np.ndarray
     return pa.record_batch(packed)
 
 
+def _parts(batches, size: int = 8 << 20):
+    """Slices of whole rows of about ``size`` bytes of text, which bounds what a task holds at once."""
+    for batch in batches:
+        for block in blocks(batch["text"], size):
+            yield batch.slice(block.first, block.rows)
+
+
 def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -118,11 +125,20 @@ def _repeats(h: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, leads
 
 
+def _earliest(h: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The smallest document that has each row's hash."""
+    order = np.lexsort((doc, h))
+    new = np.append(len(h) > 0, h[order][1:] != h[order][:-1])[: len(h)]
+    least = np.empty(len(h), np.int64)
+    least[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return least
+
+
 def _screen(length: int, buckets: int):
     """Anchor hashes by bucket.  Anchors that the batch itself shows to be shared go to a negative bucket."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             ids = batch["doc_id"].to_numpy()
             found = [(ids[b.first + r], a - b.offsets[r], h) for b in blocks(batch["text"], _SMALL_BLOCK) for r, a, _, _, h in [anchors(b, length)]]
             if not found:
@@ -186,7 +202,7 @@ def _contexts(length: int, buckets: int, cuts):
 
     def run(batches):
         edges, frequent = cuts.value
-        for batch in batches:
+        for batch in _parts(batches):
             ids, kept = batch["doc_id"].to_numpy(), batch["anchors"]
             out = []
             for block in blocks(batch["text"], _SMALL_BLOCK):
@@ -210,23 +226,18 @@ def _contexts(length: int, buckets: int, cuts):
                     bucket, row = np.where(spread[part], buckets + single, bucket[part]), row[part]
                 size = high - low + length
                 h = ranges(block, low, low + size)
-                out.append((bucket, ids[block.first + row], low - block.offsets[row], size, h, block.base + low))
+                lead = np.repeat(at, n) if spread.any() else at
+                out.append((bucket, ids[block.first + row], low - block.offsets[row], size, lead - low, h, block.base + low))
             if not out:
                 continue
-            bucket, doc, start, size, h, at = (np.concatenate(x) for x in zip(*out))
-            # Of equal contexts only the smallest document's is sent; the others are settled here.
-            order = np.lexsort((doc, h))
-            new = np.append(True, h[order][1:] != h[order][:-1])
-            least = np.empty(len(h), np.int64)
-            least[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            sent = np.zeros(len(h), bool)
-            sent[order[new]] = True
-            settled = doc > least
+            bucket, doc, start, size, lead, h, at = (np.concatenate(x) for x in zip(*out))
+            # Of equal contexts only the smallest document's are sent; the others are settled here.
+            settled = doc > _earliest(h, doc)
             data, _ = string_buffers(batch["text"])
-            columns = {"doc": doc, "start": start.astype(np.int32), "size": size.astype(np.int32), "at": at}
-            yield _pack(bucket[sent], {name: v[sent] for name, v in columns.items()}, data)
+            columns = {"doc": doc, "start": start.astype(np.int32), "size": size.astype(np.int32), "lead": lead.astype(np.int32)}
+            yield _pack(bucket[~settled], {name: v[~settled] for name, v in columns.items()} | {"at": at[~settled]}, data)
             if settled.any():
-                own = _pack(-1 - doc[settled] % buckets, {name: columns[name][settled] for name in ("doc", "start", "size")})
+                own = _pack(-1 - doc[settled] % buckets, {name: v[settled] for name, v in columns.items()})
                 yield own.append_column("bytes", pa.array([b""] * own.num_rows, pa.binary()))
 
     return run
@@ -259,37 +270,49 @@ def _earlier(length: int):
     """Byte ranges of one suffix bucket that a smaller document also has."""
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        doc, start, size = (_joined(table, c, k) for c, k in (("doc", np.int64), ("start", np.int32), ("size", np.int32)))
-        if key[0].as_py() < 0:
-            return pa.table({"doc_id": doc, "start": start, "stop": start + size})
-        data = np.append(_joined(table, "bytes", np.uint8), np.zeros(8, np.uint8))
-        n = size - length + 1
-        owner = np.repeat(np.arange(len(doc)), n)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        at = (np.cumsum(size) - size)[owner] + step
-        words = [_leading(data, at + i) for i in range(0, length - 7, 8)]
-        if length % 8:
-            words.append(_leading(data, at + length - 8))
-        group = equal_runs(words)
-        least = np.full(group.max() + 1 if len(group) else 0, np.iinfo(np.int64).max)
-        np.minimum.at(least, group, doc[owner])
-        gone = np.flatnonzero(least[group] < doc[owner])
-        if not len(gone):
-            return pa.table({"doc_id": doc[:0], "start": start[:0], "stop": start[:0]})
-        new = np.append(True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0))
-        first = gone[new]
-        last = gone[np.append(np.flatnonzero(new)[1:], len(gone)) - 1]
-        return pa.table(
-            {
-                "doc_id": doc[owner[first]],
-                "start": (start[owner[first]] + step[first]).astype(np.int32),
-                "stop": (start[owner[last]] + step[last] + length).astype(np.int32),
-            }
-        )
+        doc = _joined(table, "doc", np.int64)
+        start, size, lead = (_joined(table, c, np.int32).astype(np.int64) for c in ("start", "size", "lead"))
+        whole = np.ones(len(doc), bool)
+        ranges_found = []
+        if key[0].as_py() >= 0:
+            data = np.append(_joined(table, "bytes", np.uint8), np.zeros(8, np.uint8))
+            block, at = Block(0, 0, data, np.array([0, len(data)])), np.cumsum(size) - size
+            # A context that a smaller document has as well goes whole.  Of the others, those sort on
+            # whose start also stands in a different context.
+            context = ranges(block, at, at + size)
+            whole = doc > _earliest(context, doc)
+            first = ranges(block, at + lead, at + lead + START)
+            rest = np.flatnonzero(~whole)
+            pairs = np.unique(np.stack([first[rest], context[rest]]), axis=1)[0]
+            value, count = np.unique(pairs, return_counts=True)
+            rest = rest[np.isin(first[rest], value[count > 1])]
+            if len(rest):
+                ranges_found.append(_sorted_matches(data, doc[rest], start[rest], at[rest], size[rest], length))
+        ranges_found.append((doc[whole], start[whole], start[whole] + size[whole]))
+        doc, start, stop = (np.concatenate(x) for x in zip(*ranges_found))
+        return pa.table({"doc_id": doc, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
     return run
 
 
+def _sorted_matches(data, doc, start, at, size, length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort all ``length``-byte strings of the contexts; ranges whose strings a smaller document has."""
+    n = size - length + 1
+    owner = np.repeat(np.arange(len(doc)), n)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    place = at[owner] + step
+    words = [_leading(data, place + i) for i in range(0, length - 7, 8)]
+    if length % 8:
+        words.append(_leading(data, place + length - 8))
+    group = equal_runs(words)
+    least = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, doc[owner])
+    gone = np.flatnonzero(least[group] < doc[owner])
+    new = np.append(True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0))[: len(gone)]
+    first, last = gone[new], gone[np.append(np.flatnonzero(new)[1:], len(gone))[: new.sum()] - 1]
+    return doc[owner[first]], start[owner[first]] + step[first], start[owner[last]] + step[last] + length
+
+
 #: Name of the joined span column, unlikely to clash with one of the documents.
 SPANS = "__repeated_spans"
 
@@ -342,7 +365,7 @@ def removed_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = materialize(hashes.groupBy("bucket").applyInArrow(_shared, "doc_id bigint, at int"), "anchors")
     by_doc = shared.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     found = texts.join(by_doc, "doc_id", "left").withColumn("anchors", F.coalesce("anchors", F.array().cast("array<int>")))
-    contexts = found.mapInArrow(_contexts(length, buckets, cuts), "bucket bigint, doc binary, start binary, size binary, bytes binary")
+    contexts = found.mapInArrow(_contexts(length, buckets, cuts), "bucket bigint, doc binary, start binary, size binary, lead binary, bytes binary")
     return contexts.groupBy("bucket").applyInArrow(_earlier(length), "doc_id bigint, start int, stop int")
 
 

@@ -41,6 +41,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 SLOT_BITS = 16
 PARTS = 32
+#: Documents looked up by broadcasting their ids, two numbers each.
+BROADCAST_ROWS = 1_000_000
 #: Pairs across components are all compared once they are at most this many per shared shingle row.
 PAIRS_PER_ROW = 16
 
@@ -161,7 +163,9 @@ class _Verifier:
     def _members(self, pairs: DataFrame) -> DataFrame:
         """``set_id, shingles`` of the sets in ``pairs``, each computed from one document that has it."""
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        chosen = self.sets.join(ids, "set_id").select("doc_id", "set_id")
+        chosen = materialize(self.sets.join(ids, "set_id").select("doc_id", "set_id"), "chosen")
+        if chosen.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
+            chosen = F.broadcast(chosen)
         texts = self.documents.select("doc_id", "text").join(chosen, "doc_id").select("set_id", "text")
         words = self.words
 
