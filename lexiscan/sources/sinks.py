@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Session setting under which a finished query removes its shuffle files.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -53,11 +57,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.
 
     Cuts the lineage: later steps read the files, so a lost executor costs a
-    reread and never a second run of the shuffles or Python work above.
+    reread and never a second run of the shuffles or Python work above.  Nothing
+    reads the shuffle files of the write again, so Spark drops them at its end.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_csv_report(
