@@ -42,7 +42,7 @@ from lexiscan.sources.sinks import materialize
 LENGTH = 50
 START = 16
 #: Text behind one screening bucket or suffix bucket.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 1 << 20
 SAMPLED_DOCUMENTS = 2000
 SAMPLED_STARTS = 32
 _SMALL_BLOCK = 1 << 18

@@ -14,8 +14,9 @@ vertex and copies never meet as pairs:
    against the full sets.
 4. A shingle shared by many sets is not expanded into all its pairs: its sets
    are compared with one pivot, linked sets merge into components, and the
-   pairs that still lie in different components are compared again: with a new
-   pivot while they are many, else all of them.
+   pairs that still lie in different components are compared again: while they
+   are many, with a growing number of members of the largest component at the
+   shingle, then all of them.
 
 Shingles and sets are compared by 64-bit hashes.
 
@@ -44,7 +45,7 @@ PARTS = 32
 #: Documents looked up by broadcasting their ids, two numbers each.
 BROADCAST_ROWS = 1_000_000
 #: Pairs across components are all compared once they are at most this many per shared shingle row.
-PAIRS_PER_ROW = 16
+PAIRS_PER_ROW = 64
 
 
 def _fingerprints(row: np.ndarray, h: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +232,7 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
     )
     tried = materialize(_pairs(with_pivot, percent), "pairs")
     links = verifier.links(tried)
-    fruitless = False
+    fruitless, members_tried = False, 16
     while True:
         roots = materialize(components(links), "roots")
         placed = shared.drop("pivot").join(roots.select(F.col("vertex").alias("id"), "root"), "id", "left")
@@ -239,7 +240,7 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
         by_root = placed.groupBy("token", "root").agg(F.count(F.lit(1)).alias("n"))
         total, same = F.sum("n"), F.sum(F.col("n") * F.col("n"))
         split = by_root.groupBy("token").agg(
-            F.max("root").alias("high"), F.count(F.lit(1)).alias("roots"), ((total * total - same) / (2 * total)).alias("crossing")
+            F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"), ((total * total - same) / (2 * total)).alias("crossing")
         )
         undecided = materialize(placed.join(split.where("roots > 1"), "token"), "undecided")
         rows, crossing = undecided.agg(F.count(F.lit(1)), F.coalesce(F.sum("crossing"), F.lit(0))).first()
@@ -247,8 +248,9 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
         if last:
             pivots = undecided
         else:
-            pivots = undecided.where("root = high").groupBy("token", "root").agg(F.min(F.struct("size", "id", "at")).alias("p"))
-            pivots = pivots.select("token", "root", "p.*")
+            by_hash = Window.partitionBy("token").orderBy(F.xxhash64("id"))
+            pivots = undecided.where("root = largest").withColumn("place", F.row_number().over(by_hash))
+            pivots = pivots.where(F.col("place") <= members_tried)
         met = _side(pivots, "left").join(_side(undecided, "right"), "token").where("left_root <> right_root")
         fresh = materialize(_pairs(met, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
         found = verifier.links(fresh)
@@ -256,6 +258,7 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
         if last:
             break
         fruitless = found.isEmpty()
+        members_tried *= 16
     roots = components(links).select(F.col("vertex").alias("set_id"), "root")
     grouped = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
