@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lexiscan.llm.textblocks import blocks
 from lexiscan.llm.token_files import _encoder
 from lexiscan.operators.ordering import row_number_gapless
+from lexiscan.sources.sinks import materialize
 
 LENGTHS = (512, 1024, 2048, 4096)
 
@@ -103,6 +104,7 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     holds), ``bin``, ``bin_start`` (where it lies in the sequence) and ``bin_length``.
     """
     spark, longest = sizes.sparkSession, max(lengths)
+    sizes = materialize(sizes, "sizes")  # numbering reads its rows twice, and they may come from a tokenizer
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_tokens") - 1, F.lit(longest).cast("bigint"))
     pieces = sizes.where("n_tokens > 0").select("doc_id", "n_tokens", F.explode(starts).alias("piece_start"))
     pieces = pieces.select("doc_id", "piece_start", F.least(F.col("n_tokens") - F.col("piece_start"), F.lit(longest)).alias("piece_tokens"))
