@@ -13,6 +13,8 @@ loop join: one pass over the articles, every term tested against each body.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -166,37 +168,42 @@ def focus_term(like: DataFrame, term: str) -> DataFrame:
     return spark.createDataFrame(rows, "term_id bigint, searchQuery string")
 
 
-# Most terms a substring join will broadcast; a term list is a short, hand-made input.
-MAX_TERMS = 100_000
+# Terms broadcast at once; a longer list is matched slice by slice.
+TERM_SLICE = 100_000
+
+
+def _term_slices(terms: DataFrame) -> list[DataFrame]:
+    """``terms`` cut into tables of about ``TERM_SLICE`` rows at most, each small enough to broadcast."""
+    slices = -(-terms.count() // TERM_SLICE)
+    if slices <= 1:
+        return [terms]
+    return [terms.where(F.pmod(F.xxhash64("term_id"), F.lit(slices)) == i) for i in range(slices)]
 
 
 def term_match(bodies: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs of (term, article) whose body contains the term as a substring.
 
-    The term table is checked to hold at most ``MAX_TERMS`` rows and then
-    broadcast, so each body is scanned once against all terms and the corpus
-    is never shuffled or broadcast for the match.
+    The terms are counted and broadcast in slices of bounded size, so each body
+    is scanned once per slice and the corpus is never shuffled or broadcast
+    for the match.
     """
-    n = terms.count()
-    if n > MAX_TERMS:
-        raise ValueError(f"{n} search terms; substring matching broadcasts at most {MAX_TERMS}")
-    return bodies.where(F.col("body").isNotNull()).join(
-        F.broadcast(terms), F.col("body").contains(F.col("searchQuery")), "inner"
-    )
+    bodies, contains = bodies.where(F.col("body").isNotNull()), F.col("body").contains(F.col("searchQuery"))
+    return reduce(DataFrame.unionByName, (bodies.join(F.broadcast(part), contains) for part in _term_slices(terms)))
 
 
 def with_each_term(df: DataFrame, terms: DataFrame) -> DataFrame:
     """Repeat each row of ``df`` once per kept term, adding ``term_id``.
 
-    The term ids are gathered into one row (the list is count-checked to at
-    most ``MAX_TERMS``), attached to every row and exploded, so a grid of
-    groups and terms never joins two tables that grow with the data.
+    The term ids are gathered into one row per slice of bounded size, attached
+    to every row and exploded, so a grid of groups and terms never joins two
+    tables that grow with the data.
     """
-    n = terms.count()
-    if n > MAX_TERMS:
-        raise ValueError(f"{n} search terms; at most {MAX_TERMS} are supported")
-    ids = terms.agg(F.array_sort(F.collect_list("term_id")).alias("_term_ids"))
-    return df.crossJoin(F.broadcast(ids)).select(*df.columns, F.explode("_term_ids").alias("term_id"))
+
+    def repeated(part: DataFrame) -> DataFrame:
+        ids = part.agg(F.array_sort(F.collect_list("term_id")).alias("_term_ids"))
+        return df.crossJoin(F.broadcast(ids)).select(*df.columns, F.explode("_term_ids").alias("term_id"))
+
+    return reduce(DataFrame.unionByName, map(repeated, _term_slices(terms)))
 
 
 def document_frequency(matches: DataFrame, terms: DataFrame) -> DataFrame:

@@ -4,17 +4,14 @@ Every job reads its input table as a file stream, keeps its progress in a
 checkpoint folder and can be stopped and restarted at any point; the final
 result does not depend on how the input was split into micro-batches.
 
-- Repeated deliveries are dropped with Spark's own streaming de-duplication.
-  For the windowed jobs the de-duplication key includes the event time and a
-  watermark bounds its state; jobs that must recognise a post however late
-  its copy arrives keep every id they have seen.
-- Scoring a post needs a lookup and a per-post fold, which a streaming plan
-  cannot follow with another aggregation, so it runs on each micro-batch in
-  ``foreachBatch`` using the batch operators, and results land in
-  batch-numbered folders or keyed snapshots (see
+- Jobs over all posts drop repeated deliveries with Spark's own streaming
+  de-duplication and keep every id they have seen.
+- Windowed jobs judge lateness row by row, from the times in the row alone.  A
+  watermark would also drop punctual posts that come after newer ones, so
+  these jobs keep the posts they counted in tables by day instead.
+- Scoring, counting and matching run on each micro-batch in ``foreachBatch``
+  with the batch operators; each batch adds its own small result (see
   :mod:`lexiscan.streaming.state`).
-- Hashtag counts and first alerts are native streaming aggregations in update
-  mode; their updates are folded into keyed snapshots.
 """
 
 from __future__ import annotations
@@ -29,20 +26,19 @@ from lexiscan.operators import articles as ar
 from lexiscan.operators import lexicon as lx
 from lexiscan.operators.posts import with_tokens
 from lexiscan.operators.sentiment import polarity_counts, score_posts
-from lexiscan.operators.terms import kept_terms
+from lexiscan.operators.terms import kept_terms, term_match
 from lexiscan.sources import readers as rd
 from lexiscan.sources import schemas
-from lexiscan.sources.sinks import VersionedTable, work_dir
+from lexiscan.sources.sinks import work_dir
 from lexiscan.streaming.state import (
-    merge_keyed,
     read_batch_folders,
-    read_keyed,
+    read_folded,
     read_stream,
+    remember,
+    unseen,
     write_batch_folder,
 )
 
-HOUR = 3600
-
 SENTIMENT_STREAM_SCHEMA = (
     "tweet_id bigint, received_at timestamp, positive_count bigint, negative_count bigint, polarity string"
 )
@@ -57,11 +53,10 @@ HASHTAG_STATE_SCHEMA = "window_start timestamp, window_end timestamp, hashtag st
 ALERT_STATE_SCHEMA = "term_id bigint, url string, first struct<fetched_at:timestamp,response_id:bigint>"
 
 
-def _run(query_builder, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
+def _run(query_builder, checkpoint: str, batch_fn) -> None:
     """Start a stream with ``foreachBatch``, process everything available, stop."""
     q = (
         query_builder.writeStream.foreachBatch(batch_fn)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -118,12 +113,10 @@ def account_sentiment_stream(
 ) -> DataFrame:
     """Running polarity counts per author, each post counted once.
 
-    Each micro-batch is scored and reduced to per-author counts before it
-    touches the state (so the author writing a tenth of all posts adds one row
-    per batch), then folded into the per-author snapshot.
+    Each micro-batch is scored and stored as per-author counts, so the author
+    writing a tenth of all posts adds one row per batch.
     """
     out = out_root.rstrip("/")
-    state = VersionedTable(spark, f"{out}/state")
     posts = (
         read_stream(spark, tweets_path, schemas.TWEETS, max_files_per_trigger)
         .select("tweet_id", "user_id", "text")
@@ -132,17 +125,10 @@ def account_sentiment_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         scored = score_posts(with_tokens(batch).drop("text"), lexicon, words=False)
-        counts = polarity_counts(scored, ["user_id"])
-        merge_keyed(
-            state,
-            counts,
-            batch_id,
-            ["user_id"],
-            {c: "sum" for c in ["posts", "positive", "negative", "neutral", "unscored"]},
-        )
+        write_batch_folder(polarity_counts(scored, ["user_id"]), f"{out}/counts", batch_id)
 
     _run(posts, f"{out}/_checkpoint", each)
-    return read_keyed(spark, state, _schema(spark, ACCOUNT_STREAM_SCHEMA))
+    return read_folded(spark, f"{out}/counts", _schema(spark, ACCOUNT_STREAM_SCHEMA), ["user_id"], F.sum)
 
 
 def sentiment_stream_windows(
@@ -151,49 +137,31 @@ def sentiment_stream_windows(
     lexicon: DataFrame,
     out_root: str,
     lateness_hours: int = 2,
-    order_slack_hours: int = 1,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly polarity counts by creation time; a delivery more than
-    ``lateness_hours`` after its hour ends is ignored.
-
-    The late rule is applied row by row, so it does not depend on batch
-    boundaries.  De-duplication state is keyed by ``(tweet_id, created_at)``
-    under a watermark of ``lateness + 1 h + order_slack`` on ``created_at``:
-    long enough that no counted delivery is dropped while deliveries arrive
-    within ``order_slack_hours`` of receive order, short enough to bound the
-    state to a few hours of posts.
+    ``lateness_hours`` after its hour ends is ignored and never stored.
+
+    Posts count once, in whatever order and batches they arrive.
     """
     out = out_root.rstrip("/")
-    state = VersionedTable(spark, f"{out}/state")
-    delay = f"{(lateness_hours + 1 + order_slack_hours) * HOUR} seconds"
-    window_start = utc_hour("created_at")
-    window_end = window_start + F.expr("INTERVAL 1 HOUR")
+    start = utc_hour("created_at")
+    end = start + F.expr("INTERVAL 1 HOUR")
     posts = (
         read_stream(spark, tweets_path, schemas.TWEETS, max_files_per_trigger)
-        .select("tweet_id", "created_at", "received_at", "text")
-        .withWatermark("created_at", delay)
-        .where(F.col("received_at") <= window_end + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        .dropDuplicates(["tweet_id", "created_at"])
+        .where(F.col("received_at") <= end + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        .select("tweet_id", "text", start.alias("window_start"), end.alias("window_end"))
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.select(
-            "tweet_id", "text", window_start.alias("window_start"), window_end.alias("window_end")
-        )
-        counts = polarity_counts(
-            score_posts(with_tokens(hourly).drop("text"), lexicon, words=False), ["window_start", "window_end"]
-        )
-        merge_keyed(
-            state,
-            counts,
-            batch_id,
-            ["window_start", "window_end"],
-            {c: "sum" for c in ["posts", "positive", "negative", "neutral", "unscored"]},
-        )
+        fresh = unseen(batch, f"{out}/posts", batch_id, ["tweet_id"], "window_start")
+        scored = score_posts(with_tokens(fresh).drop("text"), lexicon, words=False)
+        kept = remember(scored.select("tweet_id", "window_start", "window_end", "polarity", "day"), f"{out}/posts", batch_id)
+        write_batch_folder(polarity_counts(kept, ["window_start", "window_end"]), f"{out}/counts", batch_id)
 
     _run(posts, f"{out}/_checkpoint", each)
-    return read_keyed(spark, state, _schema(spark, WINDOW_STREAM_SCHEMA))
+    schema = _schema(spark, WINDOW_STREAM_SCHEMA)
+    return read_folded(spark, f"{out}/counts", schema, ["window_start", "window_end"], F.sum)
 
 
 def trending_hashtags_stream(
@@ -202,45 +170,39 @@ def trending_hashtags_stream(
     out_root: str,
     k: int = 10,
     lateness_hours: int = 2,
-    order_slack_hours: int = 1,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Top ``k`` lower-cased hashtags per sliding one-hour window (every 15 minutes).
 
-    Counts are a native streaming aggregation over ``(window, hashtag)`` with
-    watermark-bounded state, emitted in update mode and folded into a keyed
-    snapshot; the ranking is taken when the result is read.
+    A delivery more than ``lateness_hours`` after a window's end is ignored
+    there.  A post counts once per window and tag; the ranking is taken when
+    the result is read.
     """
     out = out_root.rstrip("/")
-    state = VersionedTable(spark, f"{out}/state")
-    delay = f"{(lateness_hours + 1 + order_slack_hours) * HOUR} seconds"
     tags = (
         read_stream(spark, tweets_path, schemas.TWEETS, max_files_per_trigger)
-        .select("tweet_id", "created_at", "received_at", "hashtags")
-        .withWatermark("created_at", delay)
-        .dropDuplicates(["tweet_id", "created_at"])
         .select(
-            F.window("created_at", "1 hour", "15 minutes").alias("w"),
+            "tweet_id",
             "received_at",
-            F.explode(F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))).alias("hashtag"),
+            F.window("created_at", "1 hour", "15 minutes").alias("w"),
+            F.array_distinct(F.transform("hashtags", lambda t: F.lower(t))).alias("tags"),
         )
-        .where(
-            F.col("hashtag").isNotNull()
-            & (F.col("hashtag") != "")
-            & (F.col("received_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        .where(F.col("received_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        .select(
+            "tweet_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.explode("tags").alias("hashtag")
         )
-        .groupBy("w", "hashtag")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("posts"))
+        .where("hashtag <> ''")
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "posts"
-        )
-        merge_keyed(state, updates, batch_id, ["window_start", "window_end", "hashtag"], {"posts": "last"})
-
-    _run(tags, f"{out}/_checkpoint", each, output_mode="update")
-    counts = read_keyed(spark, state, _schema(spark, HASHTAG_STATE_SCHEMA))
+        fresh = unseen(batch, f"{out}/tags", batch_id, ["tweet_id", "window_start", "hashtag"], "window_start")
+        kept = remember(fresh, f"{out}/tags", batch_id)
+        counts = kept.groupBy("window_start", "window_end", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+        write_batch_folder(counts, f"{out}/counts", batch_id)
+
+    _run(tags, f"{out}/_checkpoint", each)
+    keys = ["window_start", "window_end", "hashtag"]
+    counts = read_folded(spark, f"{out}/counts", _schema(spark, HASHTAG_STATE_SCHEMA), keys, F.sum)
     w = Window.partitionBy("window_start").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -285,13 +247,11 @@ def term_alert_stream(
     """One alert per (kept term, url): the earliest response holding a version of
     the url whose body contains the term.
 
-    The match is a stream-static join against the small term list; the
-    earliest ``(fetched_at, response_id)`` per key is a streaming ``min``
-    aggregation, folded into a keyed snapshot with ``min`` so replays and
-    late-arriving earlier responses settle on the same alert.
+    Each batch stores the earliest ``(fetched_at, response_id)`` of its own
+    matches; the smallest over all batches is the alert, so replays and earlier
+    responses that arrive late settle on the same one.
     """
     out = out_root.rstrip("/")
-    state = VersionedTable(spark, f"{out}/state")
     terms = kept_terms(search_terms)
     elems = (
         read_stream(spark, responses_path, schemas.NEWS_RESPONSES, max_files_per_trigger)
@@ -304,17 +264,13 @@ def term_alert_stream(
             article_body("a.content", "a.description", "a.title").alias("body"),
         )
     )
-    hits = (
-        elems.join(terms, F.col("body").contains(F.col("searchQuery")))
-        .groupBy("term_id", "url")
-        .agg(F.min(F.struct("fetched_at", "response_id")).alias("first"))
-    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(state, batch, batch_id, ["term_id", "url"], {"first": "min"})
+        first = F.min(F.struct("fetched_at", "response_id")).alias("first")
+        write_batch_folder(term_match(batch, terms).groupBy("term_id", "url").agg(first), f"{out}/first", batch_id)
 
-    _run(hits, f"{out}/_checkpoint", each, output_mode="update")
-    alerts = read_keyed(spark, state, _schema(spark, ALERT_STATE_SCHEMA))
+    _run(elems, f"{out}/_checkpoint", each)
+    alerts = read_folded(spark, f"{out}/first", _schema(spark, ALERT_STATE_SCHEMA), ["term_id", "url"], F.min)
     return alerts.select(
         "term_id", "url", F.col("first.fetched_at").alias("first_fetched_at"), F.col("first.response_id").alias("response_id")
     )

@@ -2,23 +2,25 @@
 
 Micro-batch results are written through ``foreachBatch`` into folders named
 by the batch id, so a batch that Spark replays after a failure rewrites the
-same folder instead of adding rows.  Keyed running results (per-author
-counts, per-window counts, first alerts) are kept as numbered snapshots: the
-state after batch ``n`` is the snapshot ``n``, derived from the newest
-snapshot older than ``n`` plus the batch; replaying ``n`` recomputes it from
-the same inputs.
+same folder instead of adding rows.  Running results (per-author counts,
+per-window counts, first alerts) are kept as the small contribution of each
+batch and folded per key when read, so no batch rewrites what others wrote.
+
+Jobs that must count a post once keep the keys they counted, by day of event
+time.  A batch looks up only the days it has rows for.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from lexiscan.sources.sinks import VersionedTable
+from pyspark.sql.types import LongType, StructField, StructType
 
+#: Tasks among which the rows of one day are spread when they are stored.
+DAY_FILES = 16
 _GLOB_CHARS = set("*?[]{}")
 
 
@@ -64,44 +66,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_keyed(
-    table: VersionedTable,
-    batch: DataFrame,
-    batch_id: int,
-    keys: list[str],
-    combine: dict[str, str],
-) -> None:
-    """Fold a batch into the keyed state and store it as snapshot ``batch_id``.
+def read_folded(
+    spark: SparkSession, root: str, schema: StructType, keys: list[str], fold: Callable[[str], Column]
+) -> DataFrame:
+    """The batch folders under ``root`` with one row per key: ``fold`` combines each other column."""
+    values = [c for c in schema.fieldNames() if c not in keys]
+    return read_batch_folders(spark, root, schema).groupBy(*keys).agg(*(fold(c).alias(c) for c in values))
+
+
+def unseen(rows: DataFrame, root: str, batch_id: int, keys: list[str], time: str) -> DataFrame:
+    """One row per ``keys`` that no earlier batch gave to :func:`remember`, with its ``day``.
 
-    ``combine`` maps each value column to ``sum``, ``min``, ``max`` or
-    ``last`` (the batch's value replaces the stored one).  The previous state
-    is the newest snapshot older than ``batch_id``, so a replayed batch yields
-    the same snapshot.
+    Rows with equal keys must have equal ``time``.  What this batch itself
+    stored before a failure does not count, so a replay finds the same rows.
     """
-    older = [v for v in table.versions() if v < batch_id]
-    cols = keys + list(combine)
-    rows = batch.select(*cols).withColumn("_rank", F.lit(1))
-    if older:
-        prev = table.read(older[-1]).select(*cols).withColumn("_rank", F.lit(0))
-        rows = prev.unionByName(rows)
-    aggs = []
-    for c, how in combine.items():
-        if how == "sum":
-            aggs.append(F.sum(c).alias(c))
-        elif how == "min":
-            aggs.append(F.min(c).alias(c))
-        elif how == "max":
-            aggs.append(F.max(c).alias(c))
-        elif how == "last":
-            aggs.append(F.max_by(c, "_rank").alias(c))
-        else:
-            raise ValueError(f"unknown combine rule {how!r}")
-    table.write(rows.groupBy(*keys).agg(*aggs).select(*cols), batch_id)
-
-
-def read_keyed(spark: SparkSession, table: VersionedTable, schema: StructType) -> DataFrame:
-    """The current keyed state, or an empty frame before the first batch."""
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return current.select(*schema.fieldNames())
+    spark = rows.sparkSession
+    rows = rows.withColumn("day", F.floor(F.unix_seconds(time) / 86400))
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    folders = [f for f in (f"{root}/day={d}" for d in days) if _exists(spark, f)]
+    fresh = rows.dropDuplicates(keys)
+    if not folders:
+        return fresh
+    seen = spark.read.option("basePath", root).parquet(*folders).where(F.col("batch_id") < batch_id)
+    seen = seen.select(*(F.col(k).alias(f"_seen_{k}") for k in keys))
+    return fresh.join(seen, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys], "left_anti")
+
+
+def remember(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store rows of :func:`unseen` under ``<root>/day=<d>/batch_id=<n>`` and return them as stored."""
+    spark = rows.sparkSession
+    (
+        rows.repartition("day", F.pmod(F.xxhash64(*rows.columns), F.lit(DAY_FILES)))
+        .withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch_id")
+        .parquet(root)
+    )
+    schema = StructType([*rows.schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(root).where(F.col("batch_id") == batch_id)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import rows_of
+from pyspark.sql import functions as F
+
 from lexiscan.operators import lexicon as lx
 from lexiscan.operators import sentiment as st
 from lexiscan.sources import schemas
-from lexiscan.streaming import jobs
+from lexiscan.streaming import jobs, state
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -31,9 +33,10 @@ def _rows():
 
 def _write_parts(spark, rows, folder, parts, first=0):
     size = (len(rows) + parts - 1) // parts
-    ordered = sorted(rows, key=lambda r: r[2])
+    # Deal the rows out of receive order: lateness depends on a row's own times only.
+    mixed = sorted(rows, key=lambda r: (r[0] * 31 % 17, r[2]))
     for p in range(parts):
-        chunk = ordered[p * size:(p + 1) * size]
+        chunk = mixed[p * size:(p + 1) * size]
         spark.createDataFrame(chunk, schemas.TWEETS).coalesce(1).write.parquet(f"{folder}/part{first + p:02d}")
 
 
@@ -164,3 +167,25 @@ def test_news_streams_match_batch_after_restart(spark, scratch):
                     expected[key] = min(expected.get(key, (fetched, rid)), (fetched, rid))
     got = {(r["term_id"], r["url"]): (r["first_fetched_at"], r["response_id"]) for r in alerts.collect()}
     assert got == expected
+
+
+def test_windowed_streams_count_all_punctual_posts_of_the_sample(spark, scratch, data_dir):
+    tweets = spark.read.parquet(f"{data_dir}/sf0.001/tweets.parquet")
+    tweets.repartition(4, "received_at").write.parquet(f"{scratch}/in")
+    hour = F.expr("timestamp_micros(unix_micros(created_at) div 3600000000 * 3600000000)")
+    punctual = tweets.where(F.col("received_at") <= hour + F.expr("INTERVAL 3 HOURS"))
+    hourly = jobs.sentiment_stream_windows(spark, f"{scratch}/in", _lexicon(spark), f"{scratch}/hours", max_files_per_trigger=1)
+    assert hourly.agg(F.sum("posts")).first()[0] == punctual.select("tweet_id").distinct().count()
+    split = jobs.trending_hashtags_stream(spark, f"{scratch}/in", f"{scratch}/split", max_files_per_trigger=1)
+    whole = jobs.trending_hashtags_stream(spark, f"{scratch}/in", f"{scratch}/whole")
+    assert rows_of(split) == rows_of(whole)
+
+
+def test_a_replayed_batch_finds_the_same_rows(spark, scratch):
+    rows = lambda *ids: spark.createDataFrame([(i, T0) for i in ids], "id bigint, at timestamp")
+    root = f"{scratch}/seen"
+    fresh = lambda batch, n: sorted(r["id"] for r in state.remember(state.unseen(batch, root, n, ["id"], "at"), root, n).collect())
+    assert fresh(rows(1, 2, 2), 0) == [1, 2]
+    assert fresh(rows(2, 3), 1) == [3]
+    assert fresh(rows(2, 3), 1) == [3]
+    assert fresh(rows(1, 3, 4), 2) == [4]
