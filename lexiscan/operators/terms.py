@@ -119,7 +119,7 @@ def with_body(articles: DataFrame) -> DataFrame:
 
 
 def distinct_articles(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """One article per distinct non-null ``url`` among non-null elements of all responses.
+    """One article per distinct non-null ``url`` among non-null elements of successful responses.
 
     The version kept is the element from the latest ``fetched_at``, ties to the
     larger ``response_id`` then the smaller position (the catalog's rule).  A
@@ -127,7 +127,7 @@ def distinct_articles(responses: DataFrame, fields: list[str] | None = None) ->
     thousands of responses never piles up in one task.
     """
     fields = ARTICLE_FIELDS + ["source_name", "published_at"] if fields is None else fields
-    elems = responses.select(
+    elems = responses.where("status = 'ok'").select(
         "response_id", "fetched_at", F.posexplode("articles").alias("position", "a")
     ).where(F.col("a").isNotNull() & F.col("a.url").isNotNull())
     version = F.struct(

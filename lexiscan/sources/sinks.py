@@ -80,15 +80,14 @@ def write_csv_report(
 ) -> None:
     """Overwrite ``path`` with the report: a header, then ``columns`` sorted by ``order_by``.
 
-    ``single_file=True`` produces one CSV part: the rows are range-sorted in
-    parallel and only the final write runs in one task.  With
+    Texts keep their leading and trailing white space.  ``single_file=True``
+    produces one CSV part, sorted and written by one task.  With
     ``single_file=False`` each range partition writes its own sorted part, in
     part-number order, for reports too large for one writer.
     """
-    ordered = df.orderBy(*order_by).select(*columns)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", True).csv(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+    keep_space = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    ordered.select(*columns).write.mode("overwrite").options(header=True, **keep_space).csv(path)
 
 
 def _fs(spark: SparkSession, path: str):

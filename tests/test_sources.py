@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import json
 
 from lexiscan.operators import lexicon as lx
 from lexiscan.operators import terms as tm
 from lexiscan.sources import readers as rd
+from lexiscan.sources.sinks import write_csv_report
 
 
 def test_word_list_lines_are_verbatim_with_line_numbers(spark, scratch):
@@ -56,3 +58,11 @@ def test_missing_inputs_are_named(scratch):
 
     with pytest.raises(FileNotFoundError, match="tweets"):
         rd.require_inputs({"tweets": f"{scratch}/nothing.parquet"})
+
+
+def test_csv_report_is_one_sorted_file_with_exact_texts(spark, scratch):
+    rows = [(3, " padded  text "), (1, "a,b"), (2, None)]
+    write_csv_report(spark.createDataFrame(rows, "n int, text string").repartition(3), f"{scratch}/csv", ["text", "n"], ["n"])
+    (part,) = glob.glob(f"{scratch}/csv/part-*")
+    with open(part) as f:
+        assert f.read() == 'text,n\n"a,b",1\n,2\n padded  text ,3\n'
