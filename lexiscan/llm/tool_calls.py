@@ -1,8 +1,9 @@
-"""Link tool calls with their results and write both as canonical JSON messages.
+"""Link tool calls with their results and write whole conversations as canonical JSON messages.
 
 Calls and results meet in a hash join on the call's identifier.  A call may name
-another call whose result it needs; calls are ordered so that every call follows
-the one it needs.  Arguments are checked against the declared parameters of the
+another call whose result it needs; calls keep their turns, except that one which
+needs a later call moves right behind that call.  All other turns stay in their places
+between the calls.  Arguments are checked against the declared parameters of the
 tool, and every message is serialised with sorted keys and no extra white space.
 
 Defined cases: a call without a result has a null ``content`` and is marked
@@ -32,6 +33,9 @@ TYPES = {
     "object": "OBJECT.*",
 }
 
+#: Sort order of the calls in a conversation; ``place`` is the latest turn among a call and those it needs.
+ORDER = ["cycle", "place", "depth", "turn", "call_id"]
+
 
 def argument_problems(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """``call_id, problems`` for calls whose arguments break the declared parameters of their tool.
@@ -66,30 +70,21 @@ def argument_problems(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     return problems.groupBy("call_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
 
 
-def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Calls in an order that respects their needs, each with its result and what is wrong with it.
-
-    ``calls`` has ``conv_id, turn, call_id, needs, tool, arguments``; ``needs`` is
-    the identifier of a call whose result this one uses, or null.  ``results`` has
-    ``call_id, turn, content``.  Returns ``conv_id, position`` (from 1 in each
-    conversation), ``call_id, call_json, result_json, problems``.
-    """
+def _linked(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
+    """One written row per call with its JSON messages, its problems and the columns of ``ORDER``."""
     known = calls.where("call_id is not null").groupBy("call_id").agg(
         F.min(F.struct("conv_id", "turn", "needs", "tool", "arguments")).alias("call")
     )
     known = materialize(known.select("call_id", "call.*"), "calls")
-    depth = resolve_roots(known.select(F.col("call_id").alias("id"), F.col("needs").alias("parent")))
-    depth = depth.select(F.col("id").alias("call_id"), "depth")
-    order = row_number_gapless(
-        known.select("conv_id", "turn", "call_id").join(depth, "call_id").withColumn("cycle", F.col("depth").isNull()),
-        ["cycle", "depth", "turn", "call_id"],
-        partition_by=["conv_id"],
-        out="position",
-    ).select("call_id", "position", "cycle")
+    chains = resolve_roots(
+        known.select(F.col("call_id").alias("id"), F.col("needs").alias("parent"), F.col("turn").alias("place")), greatest="place"
+    )
+    cycle = F.col("depth").isNull()
+    chains = chains.select(F.col("id").alias("call_id"), cycle.alias("cycle"), F.when(~cycle, F.col("place")).alias("place"), "depth")
     first = results.groupBy("call_id").agg(F.min(F.struct("turn", "content")).alias("r"), F.lit(True).alias("answered"))
     linked = (
         known.join(first.hint("shuffle_hash"), "call_id", "left")
-        .join(order, "call_id")
+        .join(chains, "call_id")
         .join(argument_problems(known, parameters), "call_id", "left")
     )
     answered = F.coalesce("answered", F.lit(False))
@@ -102,11 +97,43 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
         F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.lit("call").alias("type")
     )
     result = F.struct(F.col("r.content").alias("content"), F.col("call_id").alias("id"), F.lit("result").alias("type"))
-    return linked.select(
+    linked = linked.select(
         "conv_id",
-        "position",
-        "call_id",
+        *ORDER,
         F.to_json(call).alias("call_json"),
         F.when(answered, F.to_json(result)).alias("result_json"),
         problems.alias("problems"),
     )
+    return materialize(linked, "linked")
+
+
+def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Calls in an order that respects their needs, each with its result and what is wrong with it.
+
+    ``calls`` has ``conv_id, turn, call_id, needs, tool, arguments``; ``needs`` is
+    the identifier of a call whose result this one uses, or null.  ``results`` has
+    ``call_id, turn, content``.  Returns ``conv_id, position`` (from 1 in each
+    conversation), ``call_id, call_json, result_json, problems``.
+    """
+    placed = row_number_gapless(_linked(calls, results, parameters), ORDER, partition_by=["conv_id"], out="position")
+    return placed.select("conv_id", "position", "call_id", "call_json", "result_json", "problems")
+
+
+def conversation_messages(calls: DataFrame, results: DataFrame, others: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Whole conversations, one row per message: calls, each followed by its result, and all other turns.
+
+    ``calls``, ``results`` and ``parameters`` are those of :func:`linked_calls`;
+    ``others`` has ``conv_id, turn, role, content`` of the turns that are neither.
+    Returns ``conv_id, position`` (from 1 in each conversation), ``call_id`` (null for
+    other turns), ``message`` and ``problems`` (null except for calls).
+    """
+    parts = F.posexplode(F.array_compact(F.array("call_json", "result_json"))).alias("part", "message")
+    linked = _linked(calls, results, parameters).select("conv_id", *ORDER, "problems", parts)
+    linked = linked.withColumn("problems", F.when(F.col("part") == 0, F.col("problems")))
+    message = F.struct("content", "role", F.lit("message").alias("type"))
+    plain = others.select("conv_id", F.lit(False).alias("cycle"), F.col("turn").alias("place"), "turn", F.to_json(message).alias("message"))
+    messages = linked.unionByName(plain, allowMissingColumns=True)
+    order = [*ORDER, "part", F.xxhash64("message")]
+    return row_number_gapless(messages, order, partition_by=["conv_id"], out="position").select(
+        "conv_id", "position", "call_id", "message", "problems"
+    )

@@ -26,20 +26,23 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(nodes: DataFrame, max_rounds: int | None = None, greatest: str | None = None) -> DataFrame:
     """Root and depth of every node of a forest given as ``id, parent``.
 
     ``nodes`` has one row per ``id``; a ``parent`` that is null or not an ``id``
     makes the node a root (depth 0).  Nodes on a cycle, or leading into one,
-    get null ``root`` and ``depth``.  Returns ``id, root, depth``.
+    get null ``root`` and ``depth``.  Returns ``id, root, depth`` and, if ``greatest``
+    names a column of ``nodes``, its largest value from the node up to the root.
 
     Resolved rows are written once and never again; each round checkpoints
     only the rows that are still jumping, which after the first rounds are a
     small share of all posts.
     """
-    ids = nodes.select(F.col("id").alias("_pid"))
+    carried = [greatest] if greatest else []
+    larger = [F.greatest(c, f"_{c}").alias(c) for c in carried]
+    ids = nodes.select(F.col("id").alias("_pid"), *(F.col(c).alias(f"_{c}") for c in carried))
     linked = nodes.join(ids, F.col("parent") == F.col("_pid"), "left").select(
-        "id", F.col("_pid").alias("parent")
+        "id", F.col("_pid").alias("parent"), *larger
     )
     state = _checkpoint(
         linked.select(
@@ -47,6 +50,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
             F.coalesce("parent", "id").alias("hop"),
             F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
             F.col("parent").isNull().alias("done"),
+            *carried,
         )
     )
     n = state.count()
@@ -60,7 +64,11 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
         for part in resolved[1:] + [active]:
             current = current.unionByName(part)
         lookup = current.select(
-            F.col("id").alias("_h"), F.col("hop").alias("_hop"), F.col("dist").alias("_dist"), F.col("done").alias("_done")
+            F.col("id").alias("_h"),
+            F.col("hop").alias("_hop"),
+            F.col("dist").alias("_dist"),
+            F.col("done").alias("_done"),
+            *(F.col(c).alias(f"_{c}") for c in carried),
         )
         jumped = _checkpoint(
             active.join(lookup, F.col("hop") == F.col("_h"), "inner").select(
@@ -68,6 +76,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
                 F.col("_hop").alias("hop"),
                 (F.col("dist") + F.col("_dist")).alias("dist"),
                 F.col("_done").alias("done"),
+                *larger,
             )
         )
         resolved.append(jumped.where(F.col("done")))
@@ -79,6 +88,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
         "id",
         F.when(F.col("done"), F.col("hop")).alias("root"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
+        *carried,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -231,3 +232,33 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert found["b"].result_json == '{"content":"early","id":"b","type":"result"}' and found["b"].problems == []
     assert found["c"].problems == ["unknown zip", "wrong type city", "no result"] and found["c"].result_json is None
     assert found["x"].problems == ["not an object", "cycle", "no result"]
+
+
+def test_conversations_keep_every_turn_in_order(spark):
+    # Made-up chat: each call needs the one before it, 4 has broken and 6 incomplete arguments, 8 needs the later 9.
+    arguments = {2: '{"city": "Oslo"}', 4: '{"city": "Os', 6: '{"n": "5"}', 8: '{"city": "Rome"}', 9: '{"city": "Bonn"}'}
+    needs = {4: "c2", 6: "c4", 8: "c9", 9: "c6"}
+    calls = spark.createDataFrame(
+        [(1, t, f"c{t}", needs.get(t), "find", a) for t, a in arguments.items()],
+        "conv_id int, turn int, call_id string, needs string, tool string, arguments string",
+    )
+    results = spark.createDataFrame([("c2", 3, "sunny"), ("c6", 7, "rain")], "call_id string, turn int, content string")
+    others = spark.createDataFrame(
+        [(1, 0, "system", "Be brief."), (1, 1, "user", "Weather?"), (1, 5, "user", "And?"), (1, 10, None, "Bye."), (2, 0, "user", "Hi")],
+        "conv_id int, turn int, role string, content string",
+    )
+    parameters = spark.createDataFrame(
+        [("find", "city", "string", True), ("find", "n", "integer", False)], "tool string, parameter string, type string, required boolean"
+    )
+    rows = sorted(tool_calls.conversation_messages(calls, results, others, parameters).collect())
+    assert [r.position for r in rows] == [*range(1, 12), 1]
+    say = [json.loads(r.message) for r in rows]
+    told = [m.get("content") or m["id"] for m in say]
+    assert told == ["Be brief.", "Weather?", "c2", "sunny", "c4", "And?", "c6", "rain", "c9", "c8", "Bye.", "Hi"]
+    problems = {r.call_id: r.problems for r in rows if r.problems}
+    assert problems == {
+        "c4": ["not an object", "no result"],
+        "c6": ["missing city", "wrong type n"],
+        "c8": ["no result"],
+        "c9": ["no result"],
+    }
