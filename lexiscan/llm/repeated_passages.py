@@ -357,11 +357,11 @@ def _rewrite(batches):
 def removed_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, start, stop``: byte ranges (they may overlap) that an earlier document also has."""
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES, 1)
     cuts = spark.sparkContext.broadcast(splitters(texts, length, rows, buckets))
-    hashes = texts.where("doc_id is not null").mapInArrow(_screen(length, buckets), "bucket bigint, hash binary, doc binary, at binary")
+    hashes = texts.mapInArrow(_screen(length, buckets), "bucket bigint, hash binary, doc binary, at binary")
     shared = materialize(hashes.groupBy("bucket").applyInArrow(_shared, "doc_id bigint, at int"), "anchors")
     by_doc = shared.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     found = texts.join(by_doc, "doc_id", "left").withColumn("anchors", F.coalesce("anchors", F.array().cast("array<int>")))

@@ -121,6 +121,13 @@ def test_repeated_passages_match_a_scan_in_order(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_leave_documents_without_id_whole(spark):
+    passage = "".join(map(chr, range(33, 120)))
+    docs = spark.createDataFrame([(None, passage), (None, passage), (1, passage), (2, "x" + passage)], "doc_id bigint, text string")
+    found = repeated_passages.without_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, passage), (0, passage), (1, passage), (2, "x")]
+
+
 def test_exact_copies(docs, empty):
     rows = docs.collect()
     groups: dict[str, list[int]] = {}
