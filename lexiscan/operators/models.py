@@ -3,11 +3,13 @@ topic clusters over the distinct-article corpus.
 
 Both are ``pyspark.ml`` pipelines: features are built with DataFrame
 expressions and the estimators fit on executors.  Only model parameters
-(a shallow tree, ``k`` centres over a bounded vocabulary) reach the driver.
+(a shallow tree, the vocabulary and ``k`` centres over it) reach the driver.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -23,6 +25,8 @@ from lexiscan.operators.sentiment import score_posts
 from lexiscan.sources.sinks import checkpoint
 
 LABEL_INDEX = {"positive": 0.0, "negative": 1.0, "neutral": 2.0}
+#: Largest vocabulary size there is; the vocabulary is then as large as the number of words counted.
+ALL_WORDS = (1 << 31) - 1
 
 
 def _word_list_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -88,13 +92,11 @@ def label_trained_sentiment(
     )
 
 
-def article_topic_clusters(
-    responses: DataFrame, k: int = 8, vocab_size: int = 1 << 14, top_terms: int = 5, seed: int = 7
-) -> DataFrame:
+def article_topic_clusters(responses: DataFrame, k: int = 8, top_terms: int = 5, seed: int = 7) -> DataFrame:
     """Cluster distinct articles (one per url) into ``k`` topics by word content.
 
-    Bodies are split into words, weighted by TF-IDF over a vocabulary capped at
-    ``vocab_size`` words, L2-normalised and clustered with k-means.  Each
+    Bodies are split into words, weighted by TF-IDF over all words of the
+    corpus, L2-normalised and clustered with k-means.  Each
     article gets its ``topic`` and the topic's ``top_terms`` heaviest words.
     Returns ``url, topic, title, source_name, topic_terms``.
     """
@@ -103,7 +105,7 @@ def article_topic_clusters(
     )
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
+            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=ALL_WORDS, minDF=1.0),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="topic"),
@@ -113,7 +115,7 @@ def article_topic_clusters(
     vocab = model.stages[0].vocabulary
     centers = model.stages[-1].clusterCenters()
     terms = [
-        (i, [vocab[j] for j in sorted(range(len(c)), key=lambda j: -c[j])[:top_terms]])
+        (i, [vocab[j] for j in heapq.nsmallest(top_terms, range(len(c)), key=lambda j: -c[j])])
         for i, c in enumerate(centers)
     ]
     spark = responses.sparkSession

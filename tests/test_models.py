@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from lexiscan.operators import lexicon as lx
 from lexiscan.operators import models as md
 from lexiscan.operators import sentiment as st
 from lexiscan.sources import readers as rd
+from lexiscan.sources import schemas
 
 
 def test_classifier_beats_word_lists_on_held_out_posts(spark):
@@ -38,3 +40,15 @@ def test_topic_clusters_cover_each_distinct_article_once(spark):
     assert len(urls) == len(set(urls)) == ar.distinct_bodies(responses).count()
     assert {r["topic"] for r in rows} <= set(range(4))
     assert all(len(r["topic_terms"]) == 5 for r in rows)
+
+
+def test_topics_use_words_rarer_than_thousands_of_others(spark):
+    # Articles made up for the test: 20,736 words stand in all four, the telling ones in two or one.
+    common = " ".join(map("".join, itertools.product("bcdfghjklmnp", repeat=4)))
+    telling = ["alpha beta", "alpha beta", "gamma delta", "gamma delta only"]
+    articles = [{"url": f"u{i}", "title": "", "description": "", "content": f"{words} {common}"} for i, words in enumerate(telling)]
+    page = spark.createDataFrame([{"response_id": 1, "status": "ok", "articles": articles}], schemas.NEWS_RESPONSES)
+    rows = {r["url"]: r for r in md.article_topic_clusters(page, k=2, top_terms=3).collect()}
+    assert rows["u0"]["topic"] == rows["u1"]["topic"] != rows["u2"]["topic"] == rows["u3"]["topic"]
+    assert set(rows["u0"]["topic_terms"]) > {"alpha", "beta"}
+    assert set(rows["u3"]["topic_terms"]) == {"gamma", "delta", "only"}
