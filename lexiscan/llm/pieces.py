@@ -26,6 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexiscan.llm.part_encoder import PartEncoder
 from lexiscan.llm.textblocks import Block, Words, blocks, gather, ranges
@@ -209,3 +210,15 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")
+
+
+def round_trip(documents: DataFrame, model: str) -> DataFrame:
+    """``doc_id, ids, restored`` for each row of ``documents`` (``doc_id, text``).
+
+    ``restored`` tells whether the decoded ids are the text again (for a null text: empty).
+    Text and ids travel with the key, so repeated and missing ``doc_id`` values do no harm.
+    """
+    keyed = documents.select(F.struct("doc_id", F.coalesce("text", F.lit("")).alias("text")).alias("doc_id"), "text")
+    encoded = encode(keyed, model).select(F.struct("doc_id.doc_id", "doc_id.text", "ids").alias("doc_id"), "ids")
+    same = F.col("text") == F.col("doc_id.text")
+    return decode(encoded, model).select("doc_id.doc_id", "doc_id.ids", same.alias("restored"))

@@ -79,5 +79,5 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return pieces.encode(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.round_trip(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -147,6 +147,9 @@ def test_piece_ids_restore_every_text(docs, empty):
     back = pieces.decode(pieces.encode(docs, model), model).withColumnRenamed("text", "back").distinct()
     assert docs.join(back, "doc_id").where("coalesce(text, '') <> back").count() == 0
     assert pieces.encode(empty, model).count() == 0
+    checked = pieces.round_trip(docs, model)
+    assert checked.where("restored").count() == docs.count()
+    assert sorted(checked.drop("restored").collect()) == sorted(pieces.encode(docs, model).collect())
     encoder = pieces.PieceEncoder(model)
     text = " the inner thing▁ 漢字 xx".encode()
     best = [(0.0, [])]
