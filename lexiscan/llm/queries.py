@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscan.llm import exact_dedup, packing, pieces, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, token_files
+from lexiscan.llm import (
+    exact_dedup,
+    hard_negatives,
+    packing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    similarity_join,
+    token_files,
+    topk_search,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +94,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.round_trip(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every 50th one, among all others."""
+    found = topk_search.top_k(_table(spark, root, "embeddings"), F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def training_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for the positives of every 100th embedding; every seventh row has the next label."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, root, "embeddings").withColumn("label", relabelled)
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The leading 32 whitened components of every embedding."""
+    found = whitening.whiten(_table(spark, root, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
