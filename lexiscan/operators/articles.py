@@ -28,6 +28,8 @@ from lexiscan.operators.terms import (
     with_each_term,
 )
 from lexiscan.functions.text import post_tokens
+from lexiscan.operators.posts import distinct_posts
+from lexiscan.sources.sinks import checkpoint
 
 ARTICLE_COLUMNS = [
     "response_id",
@@ -304,3 +306,20 @@ def term_sentiment(responses: DataFrame, search_terms: DataFrame, lexicon: DataF
     return polarity_counts(hits.join(scored, "url"), ["term_id"]).select(
         "term_id", F.col("posts").alias("articles"), "positive", "negative", "neutral", "unscored"
     )
+
+
+def hashtag_news_coverage(tweets: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per lower-cased hashtag of the posts: distinct posts carrying it, and distinct articles that mention it.
+
+    An article mentions a tag when its body contains the tag as a substring, as with search terms.
+    The tags are a term list that grows with the posts.
+    """
+    tags = distinct_posts(tweets, ["tweet_id", "hashtags"]).select(
+        F.explode(F.array_distinct(F.transform("hashtags", F.lower))).alias("hashtag")
+    )
+    posts = checkpoint(tags.where("hashtag <> ''").groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts")))
+    terms = posts.select(F.xxhash64("hashtag").alias("term_id"), F.col("hashtag").alias("searchQuery"))
+    articles = term_match(distinct_bodies(responses).select("body"), terms).groupBy("searchQuery").agg(F.count(F.lit(1)).alias("articles"))
+    return posts.join(articles, posts["hashtag"] == articles["searchQuery"], "left").select(
+        "hashtag", "posts", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles")
+    )

@@ -6,9 +6,10 @@ The corpus is every element of every ``articles`` array; an article's id is its
 array sizes over the (narrow) responses, computed bucket by bucket, so no task
 ever sees the whole corpus.  Array sizes are read off one small nested field.
 
-Terms match bodies by substring.  The term list is a short, fixed-size input,
-so the theta join ``contains(body, term)`` is planned as a broadcast nested
-loop join: one pass over the articles, every term tested against each body.
+Terms match bodies by substring.  A short term list is tested whole against each
+body (a broadcast nested loop join).  For a long list that would cost terms times
+text, so each term is filed under its rarest group of four letters, and only the
+terms filed under a group that a body has are tested against it.
 """
 
 from __future__ import annotations
@@ -180,6 +181,34 @@ def _term_slices(terms: DataFrame) -> list[DataFrame]:
     return [terms.where(F.pmod(F.xxhash64("term_id"), F.lit(slices)) == i) for i in range(slices)]
 
 
+#: Terms from which on a list counts as long.
+LONG_LIST = 200
+#: Letters in a group under which terms of a long list are filed.
+GROUP_LETTERS = 4
+
+
+def letter_groups(text: str) -> Column:
+    """Distinct runs of ``GROUP_LETTERS`` characters of a text, overlapping ones included."""
+    overlapping = F.lit(f"(?=(.{{{GROUP_LETTERS}}}))")
+    return F.array_distinct(F.regexp_extract_all(text, overlapping, F.lit(1)))
+
+
+def _filed_terms(bodies: DataFrame, terms: DataFrame) -> DataFrame:
+    """``terms`` with their rarest ``group`` in ``bodies``; terms with a group that no body has are left out.
+
+    Bodies hold only ``a-z`` and single spaces, so there are at most 27 to the fourth groups to broadcast.
+    """
+    matchable = terms.where(F.col("searchQuery").rlike("^[a-z ]+$"))
+    groups = matchable.select("*", F.explode(letter_groups("searchQuery")).alias("group"))
+    wanted = F.broadcast(groups.select("group").distinct())
+    found = bodies.select(F.explode(letter_groups("body")).alias("group")).join(wanted, "group")
+    articles = found.groupBy("group").agg(F.count(F.lit(1)).alias("_articles"))
+    rarest = F.min_by("group", F.struct(F.coalesce("_articles", F.lit(0)), "group")).alias("group")
+    known = F.min(F.coalesce("_articles", F.lit(0))) > 0
+    filed = groups.join(articles, "group", "left").groupBy(*terms.columns).agg(rarest, known.alias("_known"))
+    return filed.where("_known").drop("_known")
+
+
 def term_match(bodies: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs of (term, article) whose body contains the term as a substring.
 
@@ -188,7 +217,14 @@ def term_match(bodies: DataFrame, terms: DataFrame) -> DataFrame:
     for the match.
     """
     bodies, contains = bodies.where(F.col("body").isNotNull()), F.col("body").contains(F.col("searchQuery"))
-    return reduce(DataFrame.unionByName, (bodies.join(F.broadcast(part), contains) for part in _term_slices(terms)))
+    if terms.count() <= LONG_LIST:
+        return bodies.join(F.broadcast(terms), contains)
+    short = F.length("searchQuery") < GROUP_LETTERS
+    tested = [bodies.join(F.broadcast(part), contains) for part in _term_slices(terms.where(short))]
+    grouped = bodies.withColumn("group", F.explode(letter_groups("body")))
+    for part in _term_slices(checkpoint(_filed_terms(bodies, terms.where(~short)))):
+        tested.append(grouped.join(F.broadcast(part), (grouped["group"] == part["group"]) & contains).drop("group"))
+    return reduce(DataFrame.unionByName, tested)
 
 
 def with_each_term(df: DataFrame, terms: DataFrame) -> DataFrame:
@@ -236,20 +272,24 @@ def _matches_with_counts(matches: DataFrame) -> DataFrame:
     return matches.withColumn("f", occurrences("body", "searchQuery")).withColumn("m", word_count("body"))
 
 
-def numbered_matches(
-    responses: DataFrame, terms: DataFrame, fields: list[str] | None = None, **bucket_kwargs
-) -> DataFrame:
-    """``term_id, article_id, f, m`` plus ``fields`` for every (term, article) match.
+def numbered_matches(responses: DataFrame, terms: DataFrame, keys: bool = False, **bucket_kwargs) -> DataFrame:
+    """``term_id, article_id, f, m`` for every (term, article) match.
 
     The corpus is unnested and matched in place; only the narrow match rows
     are joined to the per-response offsets to receive their article ids.
+    ``keys=True`` keeps ``response_id`` and ``position``, by which :func:`with_texts` finds an article again.
     """
-    fields = list(fields or [])
-    corpus = with_body(unnumbered_corpus(responses, sorted(set(fields) | set(ARTICLE_FIELDS)), keys=True))
-    matched = _matches_with_counts(term_match(corpus, terms)).select(
-        "term_id", "response_id", "position", "f", "m", *fields
-    )
-    return with_article_ids(matched, responses, **bucket_kwargs).select("term_id", "article_id", "f", "m", *fields)
+    corpus = with_body(unnumbered_corpus(responses, keys=True))
+    matched = _matches_with_counts(term_match(corpus, terms)).select("term_id", "response_id", "position", "f", "m")
+    place = ["response_id", "position"] if keys else []
+    return with_article_ids(matched, responses, **bucket_kwargs).select("term_id", "article_id", *place, "f", "m")
+
+
+def with_texts(winners: DataFrame, responses: DataFrame, fields: list[str]) -> DataFrame:
+    """Fetch the original ``fields`` of a few chosen articles, given by ``response_id`` and ``position``."""
+    pages = responses.select("response_id", "articles")
+    found = pages.join(winners, "response_id").withColumn("_article", F.get("articles", F.col("position")))
+    return found.select(*winners.columns, *(F.col(f"_article.{f}").alias(f) for f in fields))
 
 
 # ---------------------------------------------------------------------------
@@ -277,27 +317,21 @@ def idf_from_df(dfs: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
-def term_matches(
-    responses: DataFrame,
-    terms: DataFrame,
-    fields: list[str] | None = None,
-    **bucket_kwargs,
-) -> DataFrame:
+def term_matches(responses: DataFrame, terms: DataFrame, **bucket_kwargs) -> DataFrame:
     """Per kept term and matching article: ``term_id, article_id, articleNumber, f, m``.
 
     ``articleNumber`` runs 1 to df per term in ``article_id`` order; ``f`` counts
     non-overlapping occurrences left to right; ``m`` counts words (a leading
-    empty piece included).  ``fields`` carries original article fields along.
+    empty piece included).
     """
-    fields = [] if fields is None else fields
-    matched = numbered_matches(responses, terms, fields, **bucket_kwargs)
+    matched = numbered_matches(responses, terms, **bucket_kwargs)
     return row_number_gapless(
         matched,
         order_by=["article_id"],
         partition_by=["term_id"],
         out="articleNumber",
         **bucket_kwargs,
-    ).select("term_id", "article_id", "articleNumber", "f", "m", *fields)
+    ).select("term_id", "article_id", "articleNumber", "f", "m")
 
 
 def frequency_report(responses: DataFrame, term: str, **bucket_kwargs) -> DataFrame:
@@ -315,29 +349,31 @@ def top_article_report(responses: DataFrame, term: str) -> DataFrame:
     """The article densest in the focus term (highest f/m, ties to the smaller
     ``article_id``), with its original content, description and title.
 
-    Zero rows when nothing matches.  The winner is found with a partially
-    aggregated ``max_by``; only then is its ordinal among matches counted.
+    Zero rows when nothing matches.  The winner is found on ids and counts with a
+    partially aggregated ``max_by``; only its own text is fetched.
     """
-    terms = focus_term(responses, term)
     # Read twice (winner, then its ordinal): checkpointed so the substring join runs once.
-    matched = _materialize(
-        numbered_matches(responses, terms, ["content", "description", "title"]).withColumn(
-            "rel", (F.col("f") / F.col("m")).cast("double")
-        )
-    )
-    best = matched.agg(
-        F.max_by(
-            F.struct("article_id", "rel", "content", "description", "title"),
-            F.struct(F.col("rel"), (-F.col("article_id")).alias("neg_id")),
-        ).alias("w")
-    ).where(F.col("w").isNotNull()).select("w.*")
+    matched = _materialize(numbered_matches(responses, focus_term(responses, term), keys=True))
+    best = densest(matched)
     # articleNumber of the winner = matches at or before it in corpus order.
     ordinal = matched.join(best.select(F.col("article_id").alias("_win")), F.col("article_id") <= F.col("_win")).agg(
         F.count(F.lit(1)).cast("bigint").alias("articleNumber")
     )
-    return best.crossJoin(ordinal).select(
-        "article_id", "articleNumber", "rel", "content", "description", "title"
-    )
+    fields = ["content", "description", "title"]
+    return with_texts(best.crossJoin(ordinal), responses, fields).select("article_id", "articleNumber", "rel", *fields)
+
+
+def densest(matches: DataFrame) -> DataFrame:
+    """Per term, the match with the highest f/m (ties to the smaller ``article_id``), with its place in the corpus."""
+    rel = (F.col("f") / F.col("m")).cast("double")
+    return best_match(matches.withColumn("rel", rel), "rel")
+
+
+def best_match(matches: DataFrame, by: str) -> DataFrame:
+    """Per term, the match with the highest ``by`` (ties to the smaller ``article_id``): one narrow row per term."""
+    chosen = F.struct("article_id", by, "response_id", "position")
+    best = F.max_by(chosen, F.struct(F.col(by), (-F.col("article_id")).alias("neg_id")))
+    return matches.groupBy("term_id").agg(best.alias("w")).select("term_id", "w.*")
 
 
 def tf_idf(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -371,13 +407,9 @@ def tf_idf_top_term_per_article(responses: DataFrame, search_terms: DataFrame) -
 
 def top_article_by_count(responses: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per kept term, the article with the most occurrences (ties to the smaller id)."""
-    matched = numbered_matches(responses, kept_terms(search_terms), ["title", "description", "content"])
-    return matched.groupBy("term_id").agg(
-        F.max_by(
-            F.struct("article_id", "f", "title", "description", "content"),
-            F.struct(F.col("f"), (-F.col("article_id")).alias("neg_id")),
-        ).alias("w")
-    ).select("term_id", "w.article_id", "w.f", "w.title", "w.description", "w.content")
+    best = best_match(numbered_matches(responses, kept_terms(search_terms), keys=True), "f")
+    fields = ["title", "description", "content"]
+    return with_texts(best, responses, fields).select("term_id", "article_id", "f", *fields)
 
 
 def top_articles_per_term(responses: DataFrame, search_terms: DataFrame, k: int = 10) -> DataFrame:
@@ -387,16 +419,12 @@ def top_articles_per_term(responses: DataFrame, search_terms: DataFrame, k: int
     shuffle, so a term matching most of the corpus sends only ``k`` rows per
     map task.
     """
-    matched = numbered_matches(responses, kept_terms(search_terms), ["title"]).withColumn(
+    matched = numbered_matches(responses, kept_terms(search_terms), keys=True).withColumn(
         "rel", (F.col("f") / F.col("m")).cast("double")
     )
     w = Window.partitionBy("term_id").orderBy(F.col("rel").desc(), F.col("article_id").asc())
-    return (
-        matched.select("term_id", "article_id", "rel", "title")
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("term_id", F.col("rank").cast("int"), "article_id", "rel", "title")
-    )
+    best = matched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return with_texts(best, responses, ["title"]).select("term_id", F.col("rank").cast("int"), "article_id", "rel", "title")
 
 
 def search_terms_validation(search_terms: DataFrame) -> DataFrame:

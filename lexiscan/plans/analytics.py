@@ -116,6 +116,10 @@ def term_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     return ar.term_sentiment(rd.news_responses(spark, root), rd.search_terms(spark, root), _lexicon(spark, root))
 
 
+def hashtag_news_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return ar.hashtag_news_coverage(rd.tweets(spark, root), rd.news_responses(spark, root))
+
+
 def post_length_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return ps.post_length_stats(rd.tweets(spark, root))
 

@@ -67,11 +67,9 @@ def article_unnest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_select(spark: SparkSession, root: str, term: str = DEFAULT_FOCUS_TERM) -> DataFrame:
-    """The matches of one focus term (case ignored) picked out of all kept terms' matches."""
-    terms = _kept_terms(spark, root)
-    matches = tm.term_matches(rd.news_responses(spark, root), terms)
-    chosen = terms.where(F.col("searchQuery") == F.lower(F.lit(term))).select("term_id")
-    return matches.join(chosen, "term_id", "left_semi")
+    """The numbered matches of one kept term (case ignored); other terms are dropped before the match."""
+    chosen = _kept_terms(spark, root).where(F.col("searchQuery") == F.lower(F.lit(term)))
+    return tm.term_matches(rd.news_responses(spark, root), chosen)
 
 
 def csv_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +109,7 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 def term_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Non-overlapping occurrences of each kept term in each article containing it."""
-    return tm.term_matches(rd.news_responses(spark, root), _kept_terms(spark, root)).select("term_id", "article_id", "f")
+    return tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root)).select("term_id", "article_id", "f")
 
 
 # Joins -------------------------------------------------------------------------
@@ -133,16 +131,10 @@ def term_match_job(spark: SparkSession, root: str) -> DataFrame:
 
 def article_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each kept term's densest article with its original, uncleaned fields."""
+    responses = rd.news_responses(spark, root)
+    best = tm.densest(tm.numbered_matches(responses, _kept_terms(spark, root), keys=True))
     fields = ["title", "content", "description"]
-    matched = tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root), fields).withColumn(
-        "rel", (F.col("f") / F.col("m")).cast("double")
-    )
-    best = F.max_by(
-        F.struct("article_id", "rel", *fields), F.struct(F.col("rel"), (-F.col("article_id")).alias("neg"))
-    )
-    return matched.groupBy("term_id").agg(best.alias("w")).select(
-        "term_id", "w.article_id", "w.rel", "w.title", "w.content", "w.description"
-    )
+    return tm.with_texts(best, responses, fields).select("term_id", "article_id", "rel", *fields)
 
 
 # Aggregations --------------------------------------------------------------------
@@ -193,7 +185,7 @@ def idf(spark: SparkSession, root: str) -> DataFrame:
 
 def relative_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences over word count for each kept term in each article containing it."""
-    m = tm.term_matches(rd.news_responses(spark, root), _kept_terms(spark, root))
+    m = tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root))
     return m.select("term_id", "article_id", (F.col("f") / F.col("m")).cast("double").alias("rel"))
 
 
@@ -213,7 +205,5 @@ def match_number(spark: SparkSession, root: str) -> DataFrame:
 
 def top_match(spark: SparkSession, root: str) -> DataFrame:
     """Per kept term, the matching article with the highest f/m (ties to the earliest)."""
-    rel = relative_frequency(spark, root)
-    return rel.groupBy("term_id").agg(
-        F.max_by(F.struct("article_id", "rel"), F.struct(F.col("rel"), (-F.col("article_id")).alias("neg"))).alias("w")
-    ).select("term_id", "w.article_id", "w.rel")
+    matches = tm.numbered_matches(rd.news_responses(spark, root), _kept_terms(spark, root), keys=True)
+    return tm.densest(matches).select("term_id", "article_id", "rel")

@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexiscan.sources import schemas
+from lexiscan.sources.sinks import materialize
 
 
 def table_path(root: str, name: str) -> str:
@@ -63,6 +65,44 @@ def read_news_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.NEWS_RESPONSES).json(path)
 
 
+def with_line_numbers(scan: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the 1-based place of each record in its files, which follow each other by path.
+
+    ``scan`` must come straight from a file reader.  A large file is read in splits by many
+    tasks, so a record's place is the start of its split, a running sum over one small row per
+    split, plus its place in the split.  The records are written once, since a second scan could
+    cut the files elsewhere.
+    """
+    landed = materialize(
+        scan.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_at"),
+        ),
+        "records",
+    )
+    splits = landed.groupBy("_file", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_records"))
+    before = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("_start", F.coalesce(F.sum("_records").over(before), F.lit(0)))
+    numbered = landed.join(starts, ["_file", "_split"])
+    return numbered.select((F.col("_start") + F.col("_at") - F.col("_first") + 1).alias(out), *scan.columns)
+
+
+def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Posts from JSON lines that hold only ``text``: the line number serves as ``tweet_id``, ``received_at`` is null."""
+    lines = with_line_numbers(spark.read.schema("text string").json(path), "tweet_id")
+    return lines.withColumn("received_at", F.lit(None).cast("timestamp"))
+
+
+def read_raw_news(spark: SparkSession, path: str) -> DataFrame:
+    """News responses from JSON lines that hold only ``articles``: the line number serves as
+    ``response_id``, ``fetched_at`` is null."""
+    articles = schemas.NEWS_RESPONSES["articles"]
+    lines = with_line_numbers(spark.read.schema(schemas.T.StructType([articles])).json(path), "response_id")
+    return lines.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A word list file read as text lines, verbatim: ``word`` and 1-based ``line_no``.
 

@@ -78,14 +78,15 @@ def write_csv_report(
     order_by: list[str],
     single_file: bool = True,
 ) -> None:
-    """Overwrite ``path`` with the report: a header, then ``columns`` sorted by ``order_by``.
+    """Overwrite ``path`` with the report: a header, then ``columns`` sorted by the expressions ``order_by``.
 
     Texts keep their leading and trailing white space.  ``single_file=True``
     produces one CSV part, sorted and written by one task.  With
     ``single_file=False`` each range partition writes its own sorted part, in
     part-number order, for reports too large for one writer.
     """
-    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+    order = [F.expr(e) for e in order_by]
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     keep_space = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     ordered.select(*columns).write.mode("overwrite").options(header=True, **keep_space).csv(path)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from conftest import rows_of
 from lexiscan.operators import terms as tm
@@ -109,3 +110,21 @@ def test_search_terms_validation(spark):
         5: ("of  the", "unmatchable"),
         6: ("business ", "ok"),
     }
+
+
+def test_long_term_lists_match_like_short_ones(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abc") for _ in range(rng.randint(1, 6)))
+    texts = [" ".join(word() for _ in range(rng.randint(0, 40))) for _ in range(60)] + [None, "", " abc"]
+    terms = sorted({word() for _ in range(60)} | {f"{word()} {word()}" for _ in range(60)} | {"a+b.c", "zzzz", "abc d", "ab  c", "caé b"})
+    bodies = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, body string")
+    listed = spark.createDataFrame(list(enumerate(terms)), "term_id bigint, searchQuery string")
+    monkeypatch.setattr(tm, "LONG_LIST", 10)
+    monkeypatch.setattr(tm, "TERM_SLICE", 50)
+    found = sorted((r.id, r.searchQuery) for r in tm.term_match(bodies, listed).collect())
+    assert found == sorted((i, t) for i, text in enumerate(texts) for t in terms if text and t in text)
+
+
+def test_top_article_keeps_text_out_of_the_match(spark):
+    plan = tm.top_article_report(responses(spark), "Canada")._jdf.queryExecution().optimizedPlan().toString()
+    assert "contains" not in plan and plan.count("articles#") >= 1  # the match is behind; one page is read for its text
