@@ -4,16 +4,20 @@ Documents link when the shares of their distinct five-word shingles overlap to
 at least ``threshold``.  The join compares *sets*, so equal texts are one
 vertex and copies never meet as pairs:
 
-1. One pass over the texts counts how frequent shingles are (in a fixed number
-   of hash slots) and gives every document the fingerprint and size of its set.
-2. Each set is ordered rarest shingle first.  Two similar sets must share a
-   shingle in their leading quarter, so only that prefix is shuffled.
+1. One pass over the texts gives every document the fingerprint and size of its
+   set, and counts the shingles: tasks hand on their hashes sorted and cut into
+   ranges, and each range is counted by itself.  The most frequent shingles are
+   listed with their counts; how many ranges there are follows the amount of text.
+2. Each set is ordered rarest shingle first: those not listed, then the listed ones
+   by count.  Two similar sets must share a shingle in their leading quarter, so
+   only that prefix is shuffled.
 3. Sets meeting at a shingle become candidates if their sizes, the positions
    of the shingle, and the sizes of the parts into which fixed pivots cut
    both sets still allow the threshold.  Each candidate pair is verified once
    against the full sets.
-4. A shingle shared by many sets is not expanded into all its pairs: its sets
-   are compared with one pivot, linked sets merge into components, and the
+4. A shingle shared by many sets is not expanded into all its pairs.  Its smallest
+   set is its pivot, and each set is first compared with the smallest pivot that it
+   meets.  Linked sets merge into components, and the
    pairs that still lie in different components are compared again: while they
    are many, with a growing number of members of the largest component at the
    shingle, then all of them.
@@ -40,12 +44,16 @@ from lexiscan.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-SLOT_BITS = 16
 PARTS = 32
+#: Pairs across components are all compared once they are at most this many per row that they come from.
+PAIRS_PER_ROW = 8
+#: Shingles listed with their counts, 12 bytes each: the most frequent ones.
+LISTED = 1 << 21
+#: Bytes of text whose shingles one task counts, and shingle hashes that a task holds before it hands them on.
+RANGE_BYTES = 1 << 26
+HELD = 1 << 22
 #: Documents looked up by broadcasting their ids, two numbers each.
 BROADCAST_ROWS = 1_000_000
-#: Pairs across components are all compared once they are at most this many per shared shingle row.
-PAIRS_PER_ROW = 64
 
 
 def _fingerprints(row: np.ndarray, h: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +64,31 @@ def _fingerprints(row: np.ndarray, h: np.ndarray, rows: int) -> tuple[np.ndarray
     return size, mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
-def _profile(words: int):
-    """Per document its set; per task one row with how often each hash slot occurs."""
+def _profile(words: int, ranges: int):
+    """Per document its set; now and then, for each range of hashes, the 32-bit places in it that occurred."""
+
+    def hand_on(held):
+        places = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
+        cuts = np.searchsorted(places, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
+        parts = [places[i:j].astype(np.uint32).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
+        return pa.record_batch(
+            {
+                "doc_id": pa.nulls(ranges, pa.int64()),
+                "set_id": pa.nulls(ranges, pa.int64()),
+                "size": pa.nulls(ranges, pa.int64()),
+                "parts": pa.nulls(ranges, pa.list_(pa.int32())),
+                "range": pa.array(range(ranges), pa.int32()),
+                "places": pa.array(parts, pa.binary()),
+            }
+        )
 
     def run(batches):
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        held, count = [], 0
         for batch in batches:
             for block in blocks(batch["text"]):
                 row, h = shingles(block, words)
-                counts += np.bincount((h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
+                held.append(_places(h, ranges))
+                count += len(h)
                 size, key = _fingerprints(row, h, block.rows)
                 part = np.bincount(row * PARTS + (h % np.uint64(PARTS)).astype(np.int64), minlength=block.rows * PARTS)
                 yield pa.record_batch(
@@ -75,66 +99,93 @@ def _profile(words: int):
                         "parts": pa.ListArray.from_arrays(
                             np.arange(block.rows + 1, dtype=np.int32) * PARTS, part.astype(np.int32)
                         ),
-                        "slots": pa.nulls(block.rows, pa.list_(pa.int64())),
+                        "range": pa.nulls(block.rows, pa.int32()),
+                        "places": pa.nulls(block.rows, pa.binary()),
                     }
                 )
-        yield pa.record_batch(
-            {
-                "doc_id": pa.nulls(1, pa.int64()),
-                "set_id": pa.nulls(1, pa.int64()),
-                "size": pa.nulls(1, pa.int64()),
-                "parts": pa.nulls(1, pa.list_(pa.int32())),
-                "slots": pa.array([counts], pa.list_(pa.int64())),
-            }
-        )
+                if count >= HELD:
+                    yield hand_on(held)
+                    held, count = [], 0
+        yield hand_on(held)
 
     return run
 
 
-def _slot_ranks(profile: DataFrame) -> np.ndarray:
-    """Rank of each hash slot, rarest first (``2**SLOT_BITS`` numbers whatever the corpus)."""
-    totals = (
-        profile.where(F.col("slots").isNotNull())
-        .select(F.posexplode("slots").alias("slot", "n"))
-        .where("n > 0")
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-    )
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[totals["slot"]] = totals["n"]
-    rank = np.empty(len(counts), np.uint64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    return rank
+def _places(h: np.ndarray, ranges: int) -> np.ndarray:
+    """Hashes spread over ``ranges`` times 2**32 places: far more than there are shingles, so two rarely share one."""
+    return (h >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32) | h & np.uint64(0xFFFFFFFF)
+
+
+def _frequent(table: pa.Table) -> pa.Table:
+    """The places of one range that occurred more than twice, with their counts, at most ``LISTED``."""
+    found = np.sort(np.frombuffer(b"".join(table["places"].to_pylist()), np.uint32))
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
+    count = np.diff(np.append(first, len(found)))
+    often = np.flatnonzero(count > 2)
+    if len(often) > LISTED:
+        often = often[np.argpartition(-count[often], LISTED)[:LISTED]]
+    at = np.uint64(table["range"][0].as_py()) << np.uint64(32) | found[first[often]].astype(np.uint64)
+    return pa.table({"place": at.view(np.int64), "n": count[often]})
+
+
+def _listed(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``LISTED`` most frequent shingles, sorted, with their counts."""
+    counted = profile.where(F.col("range").isNotNull()).select("range", "places").groupBy("range")
+    top = counted.applyInArrow(_frequent, "place bigint, n bigint").orderBy(F.desc("n"), "place").limit(LISTED).toArrow()
+    order = np.argsort(top["place"].to_numpy())
+    return top["place"].to_numpy()[order].view(np.uint64), top["n"].to_numpy()[order]
+
+
+class _Counts:
+    """How often each shingle occurs: looked up in the list of frequent ones, 0 for all others."""
 
+    def __init__(self, listed: tuple[np.ndarray, np.ndarray], ranges: int):
+        self.known, self.n = listed
+        self.ranges = ranges
+        # A bit of the hash decides nearly all lookups before the search.
+        self.maybe = np.zeros(1 << 24, bool)
+        self.maybe[self._bits(self.known)] = True
 
-def _prefixes(words: int, percent: int, ranks):
+    @staticmethod
+    def _bits(places: np.ndarray) -> np.ndarray:
+        return (places & np.uint64(0xFFFFFF)).astype(np.int64)
+
+    def of(self, h: np.ndarray) -> np.ndarray:
+        places, out = _places(h, self.ranges), np.zeros(len(h), np.int64)
+        asked = np.flatnonzero(self.maybe[self._bits(places)])
+        at = np.minimum(np.searchsorted(self.known, places[asked]), len(self.known) - 1)
+        out[asked] = np.where(self.known[at] == places[asked], self.n[at], 0) if len(asked) else 0
+        return out
+
+
+def _prefixes(words: int, percent: int, ranges: int, listed):
     """The leading shingles of each different set of a batch, rarest first, with their positions."""
 
     def run(batches):
+        counts = _Counts(listed.value, ranges)
         for batch in batches:
             seen = np.zeros(0, np.int64)
             for block in blocks(batch["text"]):
                 row, h = shingles(block, words)
                 size, key = _fingerprints(row, h, block.rows)
-                order_key = ranks.value[(h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-                order = np.lexsort((h, order_key, row))
-                row, h = row[order], h[order]
-                position = np.arange(len(row)) - np.searchsorted(row, np.arange(block.rows))[row]
-                lead = size - (size * percent + 99) // 100 + 1
                 new = np.zeros(block.rows, bool)
                 new[np.unique(key, return_index=True)[1]] = True
                 new &= ~np.isin(key, seen) & (size > 0)
                 seen = np.concatenate([seen, key[new]])
-                keep = new[row] & (position < lead[row])
+                row, h = row[new[row]], h[new[row]]
+                order = np.lexsort((h, counts.of(h), row))
+                row, h = row[order], h[order]
+                position = np.arange(len(row)) - np.searchsorted(row, np.arange(block.rows))[row]
+                lead = size - (size * percent + 99) // 100 + 1
+                keep = position < lead[row]
                 row, h, position = row[keep], h[keep], position[keep]
                 yield pa.record_batch({"token": h.view(np.int64), "id": key[row], "size": size[row], "at": position})
 
     return run
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Different pairs ``a < b`` of sets that met at a shingle and can still reach the threshold.
+def _possible(met: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of sets that met at a shingle and can still reach the threshold.
 
     Length filter: the smaller set has at least the threshold's share of the larger.
     Positional filter: what follows the shingle in both sets is enough for the overlap they need.
@@ -142,12 +193,12 @@ def _pairs(met: DataFrame, percent: int) -> DataFrame:
     least = F.ceil((F.col("left_size") + F.col("right_size")) * percent / F.lit(100 + percent))
     sizes = F.least("left_size", "right_size") * 100 >= F.greatest("left_size", "right_size") * percent
     rest = F.least(F.col("left_size") - F.col("left_at"), F.col("right_size") - F.col("right_at"))
-    return (
-        met.where(F.col("left_id") != F.col("right_id"))
-        .where(sizes & (rest >= least))
-        .select(F.least("left_id", "right_id").alias("a"), F.greatest("left_id", "right_id").alias("b"))
-        .distinct()
-    )
+    return met.where(F.col("left_id") != F.col("right_id")).where(sizes & (rest >= least))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Different pairs ``a < b`` of the sets that met."""
+    return met.select(F.least("left_id", "right_id").alias("a"), F.greatest("left_id", "right_id").alias("b")).distinct()
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
@@ -201,18 +252,18 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    profile = materialize(
-        texts.mapInArrow(_profile(words), "doc_id bigint, set_id bigint, size bigint, parts array<int>, slots array<bigint>"), "profile"
-    )
-    members = profile.where(F.col("slots").isNull()).select("doc_id", "set_id", "size", "parts")
+    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    schema = "doc_id bigint, set_id bigint, size bigint, parts array<int>, range int, places binary"
+    profile = materialize(texts.mapInArrow(_profile(words, ranges), schema), "profile")
+    members = profile.where(F.col("range").isNull()).select("doc_id", "set_id", "size", "parts")
     sets = materialize(
         members.where("size > 0")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parts").alias("parts")),
         "sets",
     )
-    ranks = spark.sparkContext.broadcast(_slot_ranks(profile))
-    prefixes = texts.mapInArrow(_prefixes(words, percent, ranks), "token bigint, id bigint, size bigint, at bigint")
+    listed = spark.sparkContext.broadcast(_listed(profile))
+    prefixes = texts.mapInArrow(_prefixes(words, percent, ranges, listed), "token bigint, id bigint, size bigint, at bigint")
 
     by_size = Window.partitionBy("token").orderBy("size", "id")
     marked = prefixes.select(
@@ -230,7 +281,8 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
         *(F.col(f"pivot.{c}").alias(f"left_{c}") for c in ("id", "size", "at")),
         *(F.col(c).alias(f"right_{c}") for c in ("id", "size", "at")),
     )
-    tried = materialize(_pairs(with_pivot, percent), "pairs")
+    smallest = _possible(with_pivot, percent).groupBy("right_id").agg(F.min(F.struct("left_size", "left_id")).alias("pivot"))
+    tried = materialize(_pairs(smallest.select("right_id", "pivot.left_id")), "pairs")
     links = verifier.links(tried)
     fruitless, members_tried = False, 16
     while True:
@@ -252,7 +304,7 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
             pivots = undecided.where("root = largest").withColumn("place", F.row_number().over(by_hash))
             pivots = pivots.where(F.col("place") <= members_tried)
         met = _side(pivots, "left").join(_side(undecided, "right"), "token").where("left_root <> right_root")
-        fresh = materialize(_pairs(met, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+        fresh = materialize(_pairs(_possible(met, percent)).join(tried, ["a", "b"], "left_anti"), "pairs")
         found = verifier.links(fresh)
         tried, links = tried.unionByName(fresh), links.unionByName(found)
         if last:
