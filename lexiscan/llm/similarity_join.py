@@ -48,10 +48,10 @@ PARTS = 32
 #: Pairs across components are all compared once they are at most this many per row that they come from.
 PAIRS_PER_ROW = 8
 #: Shingles listed with their counts, 12 bytes each: the most frequent ones.
-LISTED = 1 << 21
+LISTED = 1 << 20
 #: Bytes of text whose shingles one task counts, and shingle hashes that a task holds before it hands them on.
-RANGE_BYTES = 1 << 26
-HELD = 1 << 22
+RANGE_BYTES = 1 << 25
+HELD = 1 << 21
 #: Documents looked up by broadcasting their ids, two numbers each.
 BROADCAST_ROWS = 1_000_000
 
@@ -129,9 +129,16 @@ def _frequent(table: pa.Table) -> pa.Table:
 
 
 def _listed(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the ``LISTED`` most frequent shingles, sorted, with their counts."""
+    """Places of the most frequent shingles, sorted, with their counts: as many as fit into ``LISTED``."""
     counted = profile.where(F.col("range").isNotNull()).select("range", "places").groupBy("range")
-    top = counted.applyInArrow(_frequent, "place bigint, n bigint").orderBy(F.desc("n"), "place").limit(LISTED).toArrow()
+    often = materialize(counted.applyInArrow(_frequent, "place bigint, n bigint"), "frequent")
+    least, room = 0, LISTED
+    for n, shingles_with_n in often.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        room -= shingles_with_n
+        if room < 0:
+            break
+        least = n
+    top = often.where(F.col("n") >= least).toArrow() if least else often.limit(0).toArrow()
     order = np.argsort(top["place"].to_numpy())
     return top["place"].to_numpy()[order].view(np.uint64), top["n"].to_numpy()[order]
 
