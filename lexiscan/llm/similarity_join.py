@@ -46,7 +46,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 PARTS = 32
 #: Pairs across components are all compared once they are at most this many per row that they come from.
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 64
 #: Shingles listed with their counts, 12 bytes each: the most frequent ones.
 LISTED = 1 << 20
 #: Bytes of text whose shingles one task counts, and shingle hashes that a task holds before it hands them on.
