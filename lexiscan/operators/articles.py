@@ -27,7 +27,7 @@ from lexiscan.operators.terms import (
     with_body,
     with_each_term,
 )
-from lexiscan.functions.text import post_tokens
+from lexiscan.functions.text import clean_letters, post_tokens
 from lexiscan.operators.posts import distinct_posts
 from lexiscan.sources.sinks import checkpoint
 
@@ -323,3 +323,28 @@ def hashtag_news_coverage(tweets: DataFrame, responses: DataFrame) -> DataFrame:
     return posts.join(articles, posts["hashtag"] == articles["searchQuery"], "left").select(
         "hashtag", "posts", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles")
     )
+
+
+def article_phrases(responses: DataFrame, least_occurrences: int = 5, least_score: float = 10.83) -> DataFrame:
+    """Two-word phrases that occur in distinct articles far more often than chance: ``phrase, occurrences, articles, score``.
+
+    Words are runs of ASCII letters of each lower-cased text field by itself.  ``score`` is the
+    log-likelihood ratio of the phrase against independent words; 10.83 is the 0.1 % level.
+    """
+    articles = distinct_articles(responses, ARTICLE_FIELDS)
+    texts = articles.select("url", F.explode(F.array_compact(F.array(*ARTICLE_FIELDS))).alias("text"))
+    words = F.array_remove(F.split(clean_letters(F.lower("text")), " "), "")
+    neighbours = texts.select("url", words.alias("w")).where(F.size("w") > 1).select(
+        "url", F.explode(F.arrays_zip(F.expr("slice(w, 1, size(w) - 1)").alias("a"), F.expr("slice(w, 2, size(w) - 1)").alias("b"))).alias("p")
+    )
+    per_article = neighbours.groupBy("p.a", "p.b", "url").agg(F.count(F.lit(1)).alias("k"))
+    # Read four times: the pairs, both margins and the total.
+    pairs = checkpoint(per_article.groupBy("a", "b").agg(F.sum("k").alias("k"), F.count(F.lit(1)).alias("articles")))
+    starts, ends = pairs.groupBy("a").agg(F.sum("k").alias("r")), pairs.groupBy("b").agg(F.sum("k").alias("c"))
+    total = pairs.agg(F.sum("k").alias("n"))
+    k, r, c, n = (F.col(x).cast("double") for x in "krcn")
+    cell = lambda seen, row, column: F.when(seen > 0, seen * F.log(seen * n / (row * column))).otherwise(0.0)
+    score = 2 * (cell(k, r, c) + cell(r - k, r, n - c) + cell(c - k, n - r, c) + cell(n - r - c + k, n - r, n - c))
+    counted = pairs.where(F.col("k") >= least_occurrences).join(starts, "a").join(ends, "b").crossJoin(total)
+    scored = counted.where(k > r * c / n).withColumn("score", score).where(F.col("score") >= least_score)
+    return scored.select(F.concat_ws(" ", "a", "b").alias("phrase"), F.col("k").alias("occurrences"), "articles", "score")

@@ -281,3 +281,23 @@ def sentiment_by_source_app(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return polarity_counts(scored, ["source_app"]).select(
         "source_app", "posts", "positive", "negative", "neutral", "unscored"
     )
+
+
+def emerging_words(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` lower-cased words whose number of authors grew most against the seven days before.
+
+    ``before`` sums the daily authors over a frame of calendar days, so days on which nobody
+    used the word add nothing.  Days without a full week of posts before them are left out.
+    """
+    posts = with_tokens(distinct_posts(tweets, ["tweet_id", "user_id", "created_at", "text"]))
+    used = posts.select(utc_date("created_at").alias("day"), "user_id", F.explode("tokens").alias("word"))
+    users = used.select("day", F.lower("word").alias("word"), "user_id").distinct()
+    daily = users.groupBy("day", "word").agg(F.count(F.lit(1)).alias("authors"))
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    counted = daily.withColumn("before", F.coalesce(F.sum("authors").over(week), F.lit(0)))
+    counted = counted.withColumn("growth", 7 * F.col("authors") / (F.col("before") + 7))
+    first = tweets.agg(F.min(utc_date("created_at")).alias("_first"))
+    full = counted.crossJoin(first).where(F.datediff("day", "_first") >= 7)
+    by_growth = Window.partitionBy("day").orderBy(F.desc("growth"), F.desc("authors"), "word")
+    ranked = full.withColumn("rank", F.row_number().over(by_growth)).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "word", "authors", "before", "growth")

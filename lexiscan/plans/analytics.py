@@ -120,6 +120,14 @@ def hashtag_news_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return ar.hashtag_news_coverage(rd.tweets(spark, root), rd.news_responses(spark, root))
 
 
+def emerging_words_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ps.emerging_words(rd.tweets(spark, root), k)
+
+
+def article_phrases_job(spark: SparkSession, root: str) -> DataFrame:
+    return ar.article_phrases(rd.news_responses(spark, root))
+
+
 def post_length_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return ps.post_length_stats(rd.tweets(spark, root))
 

@@ -20,7 +20,7 @@ from lexiscan.operators import sentiment as st
 from lexiscan.operators.sentiment import polarity_counts
 from lexiscan.sources import readers as rd
 from lexiscan.sources import schemas
-from lexiscan.sources.sinks import VersionedTable, work_dir, write_partitions
+from lexiscan.sources.sinks import VersionedTable, materialize, replace_partitions, work_dir
 from lexiscan.plans import reports
 
 # ---------------------------------------------------------------------------
@@ -221,22 +221,24 @@ def sentiment_backfill(
     dates: list[dt.date] | None = None,
 ) -> DataFrame:
     """Rescore the posts created on ``dates`` (default: every date present) and
-    overwrite only those ``created_date`` partitions of the table at ``table_path``.
+    replace only those ``created_date`` partitions of the table at ``table_path``.
 
-    Returns per processed date with posts: posts and counts by polarity.
+    A chosen date without posts ends up with an empty partition.  Returns per
+    processed date with posts: posts and counts by polarity.
     """
-    posts = tweets.withColumn("created_date", utc_date("created_at"))
-    if dates is not None:
-        posts = posts.where(F.col("created_date").isin(list(dates)))
+    day = utc_date("created_at")
+    if dates is None:
+        dates = [r[0] for r in tweets.select(day.alias("day")).distinct().collect()]
+    if not dates:
+        return polarity_counts(spark.createDataFrame([], "created_date date, polarity string"), ["created_date"])
+    # Plain bounds on the time reach the scan; the exact dates are tested behind them.
+    first, last = min(dates) - dt.timedelta(days=1), max(dates) + dt.timedelta(days=2)
+    near = tweets.where((F.col("created_at") >= F.lit(first)) & (F.col("created_at") < F.lit(last)))
+    posts = near.withColumn("created_date", day).where(F.col("created_date").isin(list(dates)))
     scored = st.post_sentiment(posts, lexicon, ["user_id", "created_at", "created_date"])
-    table = scored.select(*SENTIMENT_COLUMNS, "created_date")
-    write_partitions(table, table_path, "created_date")
-    written = spark.read.parquet(table_path)
-    if dates is not None:
-        written = written.where(F.col("created_date").isin(list(dates)))
-    return polarity_counts(written, ["created_date"]).select(
-        "created_date", "posts", "positive", "negative", "neutral", "unscored"
-    )
+    table = materialize(scored.select(*SENTIMENT_COLUMNS, "created_date"), "backfill")
+    replace_partitions(table, table_path, "created_date", dates)
+    return polarity_counts(table, ["created_date"])
 
 
 def sentiment_backfill_by_day_job(spark: SparkSession, root: str) -> DataFrame:

@@ -160,6 +160,14 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Make ``df`` the whole content of the partitions ``values`` of ``path``; those without rows become empty."""
+    write_partitions(df, path, partition_col)
+    filled = {r[0] for r in df.select(partition_col).distinct().collect()}
+    for value in set(values) - filled:
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A one-row DataFrame with the number of data rows stored at ``path``."""
     reader = spark.read.option("header", True).option("multiLine", True) if fmt == "csv" else spark.read
