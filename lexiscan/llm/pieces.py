@@ -216,9 +216,25 @@ def round_trip(documents: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, restored`` for each row of ``documents`` (``doc_id, text``).
 
     ``restored`` tells whether the decoded ids are the text again (for a null text: empty).
-    Text and ids travel with the key, so repeated and missing ``doc_id`` values do no harm.
+    A text is encoded, decoded and compared in one step, so each core holds one encoder and
+    a text travels to it once.
     """
-    keyed = documents.select(F.struct("doc_id", F.coalesce("text", F.lit("")).alias("text")).alias("doc_id"), "text")
-    encoded = encode(keyed, model).select(F.struct("doc_id.doc_id", "doc_id.text", "ids").alias("doc_id"), "ids")
-    same = F.col("text") == F.col("doc_id.text")
-    return decode(encoded, model).select("doc_id.doc_id", "doc_id.ids", same.alias("restored"))
+
+    def run(batches):
+        encoder = _encoder(model)
+        for batch in batches:
+            for block in blocks(_spaced(batch["text"])):
+                ids, count = encoder.encode(block)
+                cuts = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                texts = batch["text"].slice(block.first, block.rows)
+                same = [encoder.decode(ids[i:j]).decode() == (t.as_py() or "") for i, j, t in zip(cuts[:-1], cuts[1:], texts)]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].slice(block.first, block.rows),
+                        "ids": pa.ListArray.from_arrays(cuts, ids),
+                        "restored": pa.array(same, pa.bool_()),
+                    }
+                )
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, restored boolean")

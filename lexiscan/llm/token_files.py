@@ -65,7 +65,16 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _arrow_name(path: str) -> str:
+    """Spark's name of a location as Arrow writes it: its S3 schemes, and mounted ``dbfs:`` folders."""
+    for scheme, name in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if path.startswith(scheme):
+            return name + path[len(scheme) :]
+    return path
+
+
 def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
+    path = _arrow_name(path)
     return pa.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pa.fs.LocalFileSystem(), path)
 
 

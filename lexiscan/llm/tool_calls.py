@@ -37,6 +37,10 @@ TYPES = {
 ORDER = ["cycle", "place", "depth", "turn", "call_id"]
 
 
+#: Without this, a null field would vanish from the JSON.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
 def argument_problems(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """``call_id, problems`` for calls whose arguments break the declared parameters of their tool.
 
@@ -100,8 +104,8 @@ def _linked(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> Data
     linked = linked.select(
         "conv_id",
         *ORDER,
-        F.to_json(call).alias("call_json"),
-        F.when(answered, F.to_json(result)).alias("result_json"),
+        F.to_json(call, KEEP_NULLS).alias("call_json"),
+        F.when(answered, F.to_json(result, KEEP_NULLS)).alias("result_json"),
         problems.alias("problems"),
     )
     return materialize(linked, "linked")
@@ -131,7 +135,7 @@ def conversation_messages(calls: DataFrame, results: DataFrame, others: DataFram
     linked = _linked(calls, results, parameters).select("conv_id", *ORDER, "problems", parts)
     linked = linked.withColumn("problems", F.when(F.col("part") == 0, F.col("problems")))
     message = F.struct("content", "role", F.lit("message").alias("type"))
-    plain = others.select("conv_id", F.lit(False).alias("cycle"), F.col("turn").alias("place"), "turn", F.to_json(message).alias("message"))
+    plain = others.select("conv_id", F.lit(False).alias("cycle"), F.col("turn").alias("place"), "turn", F.to_json(message, KEEP_NULLS).alias("message"))
     messages = linked.unionByName(plain, allowMissingColumns=True)
     order = [*ORDER, "part", F.xxhash64("message")]
     return row_number_gapless(messages, order, partition_by=["conv_id"], out="position").select(

@@ -272,3 +272,19 @@ def test_conversations_keep_every_turn_in_order(spark):
         "c8": ["no result"],
         "c9": ["no result"],
     }
+
+
+def test_shared_folders_keep_their_place_under_arrow_names():
+    names = ["s3a://bucket/a", "dbfs:/a/b", "/a/b", "file:/a", "hdfs://host/a"]
+    assert [token_files._arrow_name(n) for n in names] == ["s3://bucket/a", "/dbfs/a/b", "/a/b", "file:/a", "hdfs://host/a"]
+
+
+def test_null_contents_stay_in_the_messages(spark):
+    # A conversation made up for the test.
+    calls = spark.createDataFrame([(1, 1, "a", None, "find", None)], "conv_id int, turn int, call_id string, needs string, tool string, arguments string")
+    results = spark.createDataFrame([("a", 2, None)], "call_id string, turn int, content string")
+    others = spark.createDataFrame([(1, 3, "user", None)], "conv_id int, turn int, role string, content string")
+    parameters = spark.createDataFrame([("find", "query", "string", False)], "tool string, parameter string, type string, required boolean")
+    found = tool_calls.conversation_messages(calls, results, others, parameters).orderBy("position").collect()
+    said = [json.loads(r.message) for r in found]
+    assert said[0]["arguments"] is None and said[1]["content"] is None and said[2]["content"] is None
