@@ -16,6 +16,7 @@ from lexiscan.operators import post_stats as ps
 from lexiscan.operators import posts as po
 from lexiscan.operators import sentiment as st
 from lexiscan.sources import readers as rd
+from lexiscan.sources.sinks import land
 
 
 def _lexicon(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +61,8 @@ def tweet_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return po.tweet_dedup(rd.tweets(spark, root))
 
 
-def tweet_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return ps.tweet_quarantine(rd.tweets(spark, root), rd.accounts(spark, root))
+def tweet_quarantine_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return land(ps.tweet_quarantine(rd.tweets(spark, root), rd.accounts(spark, root)), "tweet_quarantine", output)
 
 
 def sentiment_hourly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -163,8 +164,8 @@ def label_word_association_job(spark: SparkSession, root: str) -> DataFrame:
 # News ---------------------------------------------------------------------------
 
 
-def article_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return ar.article_quarantine(rd.news_responses(spark, root))
+def article_quarantine_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return land(ar.article_quarantine(rd.news_responses(spark, root)), "article_quarantine", output)
 
 
 def response_validation_job(spark: SparkSession, root: str) -> DataFrame:

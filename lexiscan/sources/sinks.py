@@ -168,6 +168,16 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, values: lis
         df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
+def land(df: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Write a side table to ``output``, overwriting it, and read it back.
+
+    Without ``output`` it goes to a new folder under the session's shared checkpoint folder.
+    """
+    path = output or work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A one-row DataFrame with the number of data rows stored at ``path``."""
     reader = spark.read.option("header", True).option("multiLine", True) if fmt == "csv" else spark.read

@@ -6,7 +6,8 @@ import csv
 import glob
 import json
 
-from lexiscan.plans import reports
+from conftest import rows_of
+from lexiscan.plans import analytics, reports
 from lexiscan.sources import readers as rd
 
 # Posts, responses and word lists made up for the test.
@@ -102,3 +103,9 @@ def test_report_jobs_write_their_csv(spark, data_dir, scratch):
         if name != "sentiment":
             key = "term_id" if name == "idf" else "article_id"
             assert lines == [[shown(r[c]) for c in header] for r in sorted(rows, key=lambda r: r[key])]
+
+
+def test_quarantine_jobs_write_their_table(spark, data_dir, scratch):
+    for job in (analytics.tweet_quarantine_job, analytics.article_quarantine_job):
+        found = job(spark, f"{data_dir}/sf0.001", output=f"{scratch}/{job.__name__}")
+        assert rows_of(spark.read.parquet(f"{scratch}/{job.__name__}")) == rows_of(found) != []
