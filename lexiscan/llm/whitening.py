@@ -71,6 +71,8 @@ class Spectrum:
         tiny = 8 * np.finfo(float).eps * max(self.values[-1], size)
         self._gather_equal(z, tiny)
         moved = np.abs(z) * np.sqrt(size) > tiny
+        if not moved.any():  # too short to change any eigenvalue
+            return
         d, weight = self.values[moved], z[moved] ** 2
         origin, offset = _secular_roots(d, weight)
         # apart[i, j]: old eigenvalue j less new eigenvalue i, without cancellation.

@@ -109,6 +109,14 @@ def test_spectrum_follows_every_row():
     assert np.allclose(seen.basis.T @ seen.basis, np.eye(7), atol=1e-10)
 
 
+def test_fewer_rows_than_dimensions(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(9, 20))
+    few = spark.createDataFrame([(i, p.tolist(), 1, None, None) for i, p in enumerate([*points, *points])], SCHEMA)
+    rows = whitening.whiten(few).collect()
+    assert len(rows) == 18 * 8 and rows[0].identity_error < 1e-9  # nine different points span eight dimensions
+
+
 def test_deviations_stay_exact_beyond_64_bits():
     assert [int(v) for v in whitening._square_sums(np.array([[1 << 40, 3], [0, 1]])).to_pylist()] == [(1 << 80) + 9, 1]
 
