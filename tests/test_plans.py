@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from lexiscan.operators import lexicon as lx
+from lexiscan.operators import sentiment as st
+from lexiscan.operators import terms as tm
 from lexiscan.plans import analytics, reports
+from lexiscan.sources import readers as rd
 
 
 def _plan(df) -> str:
@@ -17,7 +21,8 @@ def root(data_dir):
 
 
 def test_report_scan_reads_only_needed_columns(spark, root):
-    plan = _plan(reports.sentiment_report_job(spark, root))
+    lexicon = lx.lexicon_load(rd.positive_lexicon(spark, root), rd.negative_lexicon(spark, root))
+    plan = _plan(st.sentiment_report(rd.tweets(spark, root), lexicon))
     assert "ReadSchema: struct<tweet_id:bigint,received_at:timestamp,text:string>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -33,7 +38,7 @@ def test_author_breakdown_combines_map_side(spark, root):
 
 
 def test_term_match_broadcasts_the_terms_not_the_corpus(spark, root):
-    plan = _plan(reports.idf_report_job(spark, root))
+    plan = _plan(tm.idf_report(rd.news_responses(spark, root), rd.search_terms(spark, root)))
     assert "BroadcastNestedLoopJoin" in plan
     loop = plan[plan.index("BroadcastNestedLoopJoin"):]
     assert "BuildRight" in loop.splitlines()[0]
