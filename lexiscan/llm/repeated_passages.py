@@ -12,8 +12,9 @@ The strings are found through a sparse suffix array over UTF-8 bytes:
 2. *Screening.*  Only anchors whose first 16 bytes occur in two documents or more
    go on.  Just their hashes are shuffled, one packed row per batch and bucket.
 3. *Suffix buckets.*  Splitters sampled from the texts range-partition the remaining
-   suffixes, with the few bytes before them, by their leading bytes.  Each
-   bucket sorts its strings by multikey quicksort, eight bytes at a time, and
+   suffixes, with the few bytes before them, by their leading bytes; in a large
+   corpus each range is divided further by a hash of those bytes, so a bucket
+   stays as small as in a small one.  Each bucket sorts its strings by multikey quicksort, eight bytes at a time, and
    the smallest ``doc_id`` of each run of equal strings wins.
 4. *Across boundaries.*  A start so frequent that it would fill more than one
    bucket is cut into its single strings, which are spread by their hash, so
@@ -43,9 +44,15 @@ LENGTH = 50
 START = 16
 #: Text behind one screening bucket or suffix bucket.
 BUCKET_BYTES = 1 << 20
-SAMPLED_DOCUMENTS = 2000
+#: Starts sampled for each bucket, and at most from one document.
+BUCKET_SAMPLES = 16
 SAMPLED_STARTS = 32
+#: Documents sampled in any case, and ranges of leading bytes at most.
+SAMPLED_DOCUMENTS = 2000
+MAX_RANGES = 4096
 _SMALL_BLOCK = 1 << 18
+#: Names of the joined columns, unlikely to clash with one of the documents.
+ANCHORS, SPANS = "__shared_anchors", "__repeated_spans"
 
 
 def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -185,16 +192,26 @@ def _sample(length: int):
 
 
 def splitters(documents: DataFrame, length: int, rows: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket edges over leading bytes, and the starts that alone fill more than one bucket.
+    """Range edges over leading bytes, and the starts that alone fill more than one bucket.
 
-    Taken from at most ``SAMPLED_STARTS`` suffixes of about ``SAMPLED_DOCUMENTS`` documents.
+    The sample grows with the number of buckets.  Spark finds both results in it, so only
+    at most ``MAX_RANGES`` edges and the frequent starts, fewer than buckets, reach the driver.
     """
-    every = max(1, rows // SAMPLED_DOCUMENTS)
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    leads = np.sort(chosen.mapInArrow(_sample(length), "lead bigint").toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
-    edges = leads[np.linspace(0, len(leads) - 1, buckets + 1)[1:-1].astype(int)] if len(leads) else leads
-    value, count = np.unique(edges, return_counts=True)
-    return value, value[count > 1]
+    wanted = max(SAMPLED_DOCUMENTS, buckets * BUCKET_SAMPLES // SAMPLED_STARTS)
+    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows // wanted))) == 0)
+    leads = materialize(chosen.mapInArrow(_sample(length), "lead bigint"), "sampled_starts")
+    parts = min(buckets, MAX_RANGES)
+    cuts = [i / parts for i in range(1, parts)] or [0.5]
+    # The sign bit is turned, so that signed numbers sort like the bytes.
+    signed = F.col("lead").bitwiseXOR(F.lit(-(1 << 63)))
+    count, edges = leads.agg(F.count("lead"), F.percentile_approx(signed, cuts, 10 * MAX_RANGES)).first()
+    many = F.count(F.lit(1))
+    frequent = leads.groupBy("lead").agg(many.alias("n")).where(
+        (F.col("n") >= BUCKET_SAMPLES) & (F.col("n") * buckets > count)
+    )
+    starts = np.array([r["lead"] for r in frequent.select("lead").collect()], np.int64).view(np.uint64)
+    top = np.uint64(1 << 63)
+    return np.unique(np.array(edges or [], np.int64).view(np.uint64) ^ top), np.sort(starts)
 
 
 def _contexts(length: int, buckets: int, cuts):
@@ -202,8 +219,9 @@ def _contexts(length: int, buckets: int, cuts):
 
     def run(batches):
         edges, frequent = cuts.value
-        for batch in _parts(batches):
-            ids, kept = batch["doc_id"].to_numpy(), batch["anchors"]
+        parts = -(-buckets // (len(edges) + 1))
+        for batch in _parts(b.filter(b["doc_id"].is_valid()) if b["doc_id"].null_count else b for b in batches):
+            ids, kept = batch["doc_id"].to_numpy(), batch[ANCHORS]
             out = []
             for block in blocks(batch["text"], _SMALL_BLOCK):
                 row, at, low, high, _ = anchors(block, length)
@@ -214,7 +232,8 @@ def _contexts(length: int, buckets: int, cuts):
                 if not len(row):
                     continue
                 lead = _leading(block.data, at)
-                bucket = np.searchsorted(edges, lead, "right").astype(np.int64)
+                share = (ranges(block, at, at + 8) % np.uint64(parts)).astype(np.int64)
+                bucket = np.searchsorted(edges, lead, "right").astype(np.int64) * parts + share
                 spread = np.isin(lead, frequent)
                 if spread.any():
                     n = np.where(spread, high - low + 1, 1)
@@ -223,7 +242,7 @@ def _contexts(length: int, buckets: int, cuts):
                     low = low[part] + step
                     high = np.where(spread[part], low, high[part])
                     single = (ranges(block, low, low + length) % np.uint64(buckets)).astype(np.int64)
-                    bucket, row = np.where(spread[part], buckets + single, bucket[part]), row[part]
+                    bucket, row = np.where(spread[part], (len(edges) + 1) * parts + single, bucket[part]), row[part]
                 size = high - low + length
                 h = ranges(block, low, low + size)
                 lead = np.repeat(at, n) if spread.any() else at
@@ -313,8 +332,6 @@ def _sorted_matches(data, doc, start, at, size, length) -> tuple[np.ndarray, np.
     return doc[owner[first]], start[owner[first]] + step[first], start[owner[last]] + step[last] + length
 
 
-#: Name of the joined span column, unlikely to clash with one of the documents.
-SPANS = "__repeated_spans"
 
 
 def _remains(text: str | None, spans: list[dict] | None) -> tuple[int, int, bytes]:
@@ -354,24 +371,30 @@ def _rewrite(batches):
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([SPANS])
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+
+
 def removed_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, start, stop``: byte ranges (they may overlap) that an earlier document also has."""
     spark = documents.sparkSession
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    keyed = _keyed(documents)
+    texts = keyed.where("doc_id is not null").select("doc_id", "text")
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES, 1)
     cuts = spark.sparkContext.broadcast(splitters(texts, length, rows, buckets))
     hashes = texts.mapInArrow(_screen(length, buckets), "bucket bigint, hash binary, doc binary, at binary")
     shared = materialize(hashes.groupBy("bucket").applyInArrow(_shared, "doc_id bigint, at int"), "anchors")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
-    found = texts.join(by_doc, "doc_id", "left").withColumn("anchors", F.coalesce("anchors", F.array().cast("array<int>")))
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list("at").alias(ANCHORS))
+    # All columns come along: the same shuffle of the documents then also serves the join with the ranges.
+    found = keyed.join(by_doc, "doc_id", "left").withColumn(ANCHORS, F.coalesce(ANCHORS, F.array().cast("array<int>")))
     contexts = found.mapInArrow(_contexts(length, buckets, cuts), "bucket bigint, doc binary, start binary, size binary, lead binary, bytes binary")
     return contexts.groupBy("bucket").applyInArrow(_earlier(length), "doc_id bigint, start int, stop int")
 
 
 def _with_spans(documents: DataFrame, length: int) -> DataFrame:
     spans = removed_ranges(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(SPANS))
-    return documents.withColumn("doc_id", F.col("doc_id").cast("bigint")).join(spans, "doc_id", "left")
+    return _keyed(documents).join(spans, "doc_id", "left")
 
 
 def removal_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:

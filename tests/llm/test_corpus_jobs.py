@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+from conftest import rows_of
 from lexiscan.llm import (
     exact_dedup,
     packing,
@@ -121,6 +122,26 @@ def test_repeated_passages_match_a_scan_in_order(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_many_small_suffix_buckets_give_the_same_passages(docs, monkeypatch):
+    usual = rows_of(repeated_passages.removal_digests(docs))
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 256)
+    monkeypatch.setattr(repeated_passages, "MAX_RANGES", 3)
+    assert rows_of(repeated_passages.removal_digests(docs)) == usual
+
+
+def test_only_frequent_starts_are_split_however_many_buckets(spark):
+    """Made-up texts; the last 40 of them have one passage in common."""
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    passage = say(60)
+    texts = [say(400) for _ in range(60)] + [say(400) + passage + say(100) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for buckets in (200, 200_000):
+        _, starts = repeated_passages.splitters(docs, 50, len(texts), buckets)
+        assert 1 <= len(starts) <= 4
+        assert all(int(s).to_bytes(8, "big").decode() in passage for s in starts)
+
+
 def test_repeated_passages_leave_documents_without_id_whole(spark):
     passage = "".join(map(chr, range(33, 120)))
     docs = spark.createDataFrame([(None, passage), (None, passage), (1, passage), (2, "x" + passage)], "doc_id bigint, text string")
