@@ -14,6 +14,7 @@ from lexiscan.operators import lexicon as lx
 from lexiscan.operators import models as md
 from lexiscan.operators import post_stats as ps
 from lexiscan.operators import posts as po
+from lexiscan.operators import related as rl
 from lexiscan.operators import sentiment as st
 from lexiscan.sources import readers as rd
 from lexiscan.sources.sinks import land
@@ -129,6 +130,10 @@ def article_phrases_job(spark: SparkSession, root: str) -> DataFrame:
     return ar.article_phrases(rd.news_responses(spark, root))
 
 
+def related_articles_job(spark: SparkSession, root: str) -> DataFrame:
+    return rl.related_articles(rd.news_responses(spark, root))
+
+
 def post_length_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return ps.post_length_stats(rd.tweets(spark, root))
 
