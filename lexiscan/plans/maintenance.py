@@ -14,7 +14,7 @@ from lexiscan.operators import sentiment as st
 from lexiscan.operators.posts import distinct_posts, with_tokens
 from lexiscan.plans import tables
 from lexiscan.sources import readers as rd
-from lexiscan.sources.sinks import VersionedTable, materialize, replace_partitions, work_dir
+from lexiscan.sources.sinks import materialize, replace_partitions, work_dir
 
 # ---------------------------------------------------------------------------
 # Erasing authors
@@ -71,10 +71,9 @@ def erase_authors(spark: SparkSession, tweets: DataFrame, user_ids: DataFrame, i
         kept = materialize(quarantine.join(ids, "tweet_id", "left_anti"), "kept")
         kept.write.mode("overwrite").parquet(f"{ingest_root}/quarantine")
 
-    table = VersionedTable(spark, sentiment_path)
-    scores = table.read()
-    if not scores.join(ids, "tweet_id").isEmpty():
-        table.write(scores.join(ids, "tweet_id", "left_anti"), table.current_version() + 1)
+    scores = tables.sentiment_scores(spark, sentiment_path)
+    scores.delete(ids)
+    scores.compact()
     return removed
 
 
@@ -117,7 +116,7 @@ def update_lexicon(
     holds = posts.select("tweet_id", F.explode("tokens").alias("word")).join(added, "word", "left_semi").select("tweet_id").distinct()
     scored = st.score_posts(posts.join(holds, "tweet_id", "left_semi"), extended)
 
-    table = VersionedTable(spark, sentiment_path)
+    table = tables.sentiment_scores(spark, sentiment_path)
     stored = table.read()
     old = stored.select("tweet_id", *(F.col(c).alias(f"old_{c}") for c in ("positive_count", "negative_count", "polarity")))
     differs = "old_positive_count <> positive_count or old_negative_count <> negative_count"
@@ -127,10 +126,8 @@ def update_lexicon(
         ),
         "rescored",
     )
-    if not changed.isEmpty():
-        fresh = changed.drop("old_polarity").withColumnRenamed("new_polarity", "polarity")
-        updated = stored.select("tweet_id", "user_id", "created_at").join(fresh, "tweet_id").select(*stored.columns)
-        table.write(stored.join(fresh, "tweet_id", "left_anti").unionByName(updated), table.current_version() + 1)
+    fresh = changed.drop("old_polarity").withColumnRenamed("new_polarity", "polarity")
+    table.put(stored.select("tweet_id", "user_id", "created_at").join(fresh, "tweet_id").select(*stored.columns))
     return changed
 
 

@@ -1,9 +1,9 @@
 """Jobs that land and maintain tables: ingestion with quarantine, keyed merges,
 partition backfills and the four-report run.
 
-Tables are plain Parquet folders.  Keyed merges keep numbered snapshots
-(:class:`lexiscan.sources.sinks.VersionedTable`) so a merge never overwrites
-the table it reads; reruns are idempotent by construction of each merge.
+Tables are plain Parquet folders.  Keyed merges write only their changes
+(:mod:`lexiscan.sources.keyed`), which readers fold and a separate job compacts;
+reruns are idempotent by construction of each merge.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from lexiscan.operators import sentiment as st
 from lexiscan.operators.sentiment import polarity_counts
 from lexiscan.sources import readers as rd
 from lexiscan.sources import schemas
-from lexiscan.sources.sinks import VersionedTable, materialize, replace_partitions, work_dir
+from lexiscan.sources.keyed import KeyedTable, LatestRows
+from lexiscan.sources.sinks import materialize, replace_partitions, work_dir
 from lexiscan.plans import reports
 
 # ---------------------------------------------------------------------------
@@ -82,25 +83,23 @@ def news_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 SENTIMENT_COLUMNS = ["tweet_id", "user_id", "created_at", "positive_count", "negative_count", "polarity"]
 
 
+def sentiment_scores(spark: SparkSession, path: str) -> LatestRows:
+    """The stored sentiment table at ``path``, keyed by ``tweet_id``."""
+    return LatestRows(spark, path, "tweet_id")
+
+
 def merge_sentiment(spark: SparkSession, target: str, tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Merge a batch of posts into the sentiment table at ``target``, keyed by ``tweet_id``.
 
-    New ids are scored and inserted; ids already in the table are left as they
-    are.  A post's score depends only on its text, so merging batches in any
+    Only posts with new ids are scored and written; ids already in the table, or deleted
+    from it, are left as they are.  A post's score depends only on its text, so merging batches in any
     order, or again, yields the same table.  Returns the new current table.
     """
-    table = VersionedTable(spark, target)
-    current = table.read()
-    scored = st.sentiment_table(tweets, lexicon)
-    if current is None:
-        merged = scored
-        version = 0
-    else:
-        fresh = scored.join(current.select("tweet_id"), "tweet_id", "left_anti")
-        merged = current.select(*SENTIMENT_COLUMNS).unionByName(fresh.select(*SENTIMENT_COLUMNS))
-        version = table.current_version() + 1
-    table.write(merged.select(*SENTIMENT_COLUMNS), version)
-    return table.read(version)
+    table = sentiment_scores(spark, target)
+    known = table.keys()
+    fresh = tweets if known is None else tweets.join(known, "tweet_id", "left_anti")
+    table.put(st.sentiment_table(fresh, lexicon).select(*SENTIMENT_COLUMNS))
+    return table.read()
 
 
 def tweet_sentiment_upsert_job(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +164,11 @@ def _fold_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
+def article_catalog(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored catalog at ``path``: articles by url, and the elements that were merged."""
+    return KeyedTable(spark, path, {"catalog": _fold_catalog, "seen": None})
+
+
 def merge_catalog(spark: SparkSession, target: str, responses: DataFrame) -> DataFrame:
     """Upsert the articles of a batch of responses into the catalog at ``target``.
 
@@ -173,31 +177,20 @@ def merge_catalog(spark: SparkSession, target: str, responses: DataFrame) -> Dat
     version from the latest ``fetched_at`` (ties to the larger
     ``response_id``, then the smaller position), the first and last fetch
     time and how many elements carried it.  Both rules are commutative, so
-    batches may arrive in any order.  Returns the new current catalog.
+    batches may arrive in any order.  Only what the batch adds is written.
+    Returns the new current catalog.
     """
-    table = VersionedTable(spark, target)
+    table = article_catalog(spark, target)
     elements = (
         ar.article_table(responses)
         .where(F.col("url").isNotNull())
         .select("response_id", "position", "fetched_at", "url", *_FIELDS)
         .dropDuplicates(["response_id", "position"])
     )
-    current = table.current_version()
-    if current is None:
-        fresh, rows, seen, version = elements, _element_rows(elements), None, 0
-    else:
-        stored = table.snapshot_path(current)
-        seen = spark.read.parquet(f"{stored}/seen")
-        fresh = elements.join(seen, ["response_id", "position"], "left_anti")
-        rows = spark.read.parquet(f"{stored}/catalog").unionByName(_element_rows(fresh))
-        version = current + 1
-    keys = fresh.select("response_id", "position")
-    path = table.snapshot_path(version)
-    _fold_catalog(rows).write.mode("overwrite").parquet(f"{path}/catalog")
-    (keys if seen is None else seen.unionByName(keys)).write.mode("overwrite").parquet(f"{path}/seen")
-    # The snapshot becomes current only once both parts are written.
-    table.commit(version)
-    return spark.read.parquet(f"{path}/catalog").select(*CATALOG_COLUMNS)
+    seen = table.rows("seen")
+    fresh = elements if seen is None else elements.join(seen, ["response_id", "position"], "left_anti")
+    table.change({"catalog": _fold_catalog(_element_rows(fresh)), "seen": fresh.select("response_id", "position")})
+    return table.read("catalog").select(*CATALOG_COLUMNS)
 
 
 def article_catalog_merge_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,14 +4,10 @@
 - :func:`work_dir` hands out a fresh folder under the session's shared
   checkpoint directory for jobs that must materialize a table.
 - :func:`materialize` writes an intermediate table there and reads it back.
-- :class:`VersionedTable` is a keyed table kept as numbered Parquet snapshots,
-  so a merge reads snapshot ``n`` and writes ``n + 1`` and a half-written
-  snapshot is never read (no table format such as Delta is assumed).
 """
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -91,65 +87,14 @@ def write_csv_report(
     ordered.select(*columns).write.mode("overwrite").options(header=True, **keep_space).csv(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, jpath
 
 
-_SNAPSHOT = re.compile(r"^v=(\d+)$")
-
-
-class VersionedTable:
-    """A table kept as numbered snapshots ``<path>/v=<n>``; the newest complete one is current.
-
-    A snapshot counts only once its ``_SUCCESS`` marker exists, so a job that
-    dies while writing leaves the previous snapshot current.  Writes never
-    touch an existing snapshot except to rewrite the same number, which is what
-    makes a replayed micro-batch idempotent.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _SNAPSHOT.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.current_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.snapshot_path(version))
-
-    def commit(self, version: int) -> None:
-        """Mark snapshot ``version`` complete (for snapshots written in several parts)."""
-        fs, marker = _fs(self.spark, f"{self.snapshot_path(version)}/_SUCCESS")
-        fs.create(marker, True).close()
-
-    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.snapshot_path(version))
-
-
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
     (

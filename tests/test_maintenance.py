@@ -14,7 +14,6 @@ from lexiscan.operators import sentiment as st
 from lexiscan.plans import maintenance as mt
 from lexiscan.plans import tables as tb
 from lexiscan.sources import schemas
-from lexiscan.sources.sinks import VersionedTable
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -64,7 +63,7 @@ def test_erasure_leaves_all_other_stored_rows(spark, scratch):
     tables = {
         "posts": lambda: spark.read.parquet(f"{scratch}/in/posts"),
         "quarantine": lambda: spark.read.parquet(f"{scratch}/in/quarantine"),
-        "sentiment": lambda: VersionedTable(spark, f"{scratch}/s").read(),
+        "sentiment": lambda: tb.sentiment_scores(spark, f"{scratch}/s").read(),
     }
     before = {name: rows_of(t()) for name, t in tables.items()}
     users = spark.createDataFrame([(2,)], "user_id bigint")
@@ -73,7 +72,9 @@ def test_erasure_leaves_all_other_stored_rows(spark, scratch):
         assert {r.tweet_id: r.reason for r in removed.collect()} == {2: "author", 3: "author", 4: "repost", 5: "repost"}
         for name, table in tables.items():
             assert rows_of(table()) == [r for r in before[name] if r[0] in (1, 6)]
-        assert VersionedTable(spark, f"{scratch}/s").current_version() == 1
+        assert [n for n, _ in tb.sentiment_scores(spark, f"{scratch}/s").table.steps()] == [2]  # scores, deletion, then one base
+    again = tb.merge_sentiment(spark, f"{scratch}/s", tweets, _lexicon(spark))
+    assert {r.tweet_id for r in again.collect()} == {1, 6}  # erased posts do not come back
 
 
 def test_updated_lexicon_gives_the_table_of_a_full_run(spark, scratch):
@@ -87,7 +88,7 @@ def test_updated_lexicon_gives_the_table_of_a_full_run(spark, scratch):
     ]
     saved = spark.createDataFrame(spark.read.parquet(f"{scratch}/l").collect())
     assert saved.count() == 4
-    assert rows_of(VersionedTable(spark, f"{scratch}/s").read()) == rows_of(st.sentiment_table(tweets, saved))
+    assert rows_of(tb.sentiment_scores(spark, f"{scratch}/s").read()) == rows_of(st.sentiment_table(tweets, saved))
     assert update(saved) == []
 
 
