@@ -10,6 +10,11 @@ Pieces of one length are interchangeable, so the packing is planned on counts by
 length: a table as long as the longest sequence, whatever the corpus.  Spark
 counts the pieces, numbers them within their length and looks up their places.
 
+:func:`write_sequences` then brings the ids of each sequence together and writes them to
+Arrow files, one permitted length per file, in the layout that
+:class:`lexiscan.llm.token_files.SequenceReader` reads.  Beside ``ids`` and ``mask`` (false on
+padding), ``piece`` numbers the pieces of a sequence from 1, so that attention can stop at their borders.
+
 Defined cases: a null or empty text has its end id only and is packed like any
 piece; repeated rows are packed one by one; null ids sort first; an empty table gives
 no rows; other columns are ignored.
@@ -19,13 +24,15 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from dataclasses import dataclass
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscan.llm.textblocks import blocks
-from lexiscan.llm.token_files import _encoder
+from lexiscan.llm.token_files import SEQUENCES_PER_BATCH, _encoder, _file_system
 from lexiscan.operators.ordering import row_number_gapless
 from lexiscan.sources.sinks import materialize
 
@@ -83,18 +90,22 @@ def plan_bins(counts: dict[int, int], lengths: tuple[int, ...] = LENGTHS, cost=s
     return placements, sorted(full + [g[1:] for g in open_groups])
 
 
-def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, n_tokens`` of each row, an end id included."""
+def encoded(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``row, doc_id, n_tokens, ids`` of each row: a number of its own, and its ids as raw bytes, ``end_id`` last."""
 
-    def count(batches):
+    def encode(batches):
         encoder = _encoder(tokenizer)
         for batch in batches:
             for block in blocks(batch["text"]):
-                ids = batch["doc_id"].slice(block.first, block.rows)
-                yield pa.record_batch({"doc_id": ids, "n_tokens": encoder.encode(block, 0)[1]})
+                ids, count = encoder.encode(block, end_id)
+                stops = np.append(0, np.cumsum(count) * ids.itemsize).astype(np.int32)
+                raw = pa.Array.from_buffers(pa.binary(), block.rows, [None, pa.py_buffer(stops), pa.py_buffer(ids.tobytes())])
+                names = {c: batch[c].slice(block.first, block.rows) for c in ("row", "doc_id")}
+                yield pa.record_batch(names | {"n_tokens": pa.array(count, pa.int64()), "ids": raw})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_tokens bigint")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return numbered.mapInArrow(encode, f"row bigint, doc_id {kind}, n_tokens bigint, ids binary")
 
 
 def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
@@ -135,3 +146,84 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     return found.join(F.broadcast(contents), (F.col("bin") >= F.col("low_bin")) & (F.col("bin") < F.col("high_bin"))).drop(
         "low_bin", "high_bin"
     )
+
+
+class PackedFile:
+    """Writes sequences of one length, each made of pieces, to an Arrow file."""
+
+    def __init__(self, path: str, dtype: np.dtype, length: int):
+        self.path = path
+        system, name = _file_system(path)
+        system.create_dir(name.rpartition("/")[0], recursive=True)
+        kinds = {"ids": pa.from_numpy_dtype(dtype), "mask": pa.bool_(), "piece": pa.uint16()}
+        self.schema = pa.schema({column: pa.list_(kind, length) for column, kind in kinds.items()})
+        self.sink = system.open_output_stream(name)
+        self.writer = pa.ipc.new_file(self.sink, self.schema)
+        self.ids = np.zeros((SEQUENCES_PER_BATCH, length), dtype)
+        self.piece = np.zeros((SEQUENCES_PER_BATCH, length), np.uint16)
+        self.sequences = 0
+
+    def start(self) -> None:
+        """Begin the next sequence."""
+        if self.sequences and self.sequences % SEQUENCES_PER_BATCH == 0:
+            self._flush(SEQUENCES_PER_BATCH)
+        self.sequences += 1
+        self.pieces = 0
+
+    def put(self, start: int, ids: np.ndarray) -> None:
+        at = (self.sequences - 1) % SEQUENCES_PER_BATCH
+        self.pieces += 1
+        self.ids[at, start : start + len(ids)] = ids
+        self.piece[at, start : start + len(ids)] = self.pieces
+
+    def _flush(self, rows: int) -> None:
+        ids, piece = self.ids[:rows].ravel(), self.piece[:rows].ravel()
+        length = self.ids.shape[1]
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values), length) for values in (ids, piece > 0, piece)]
+        self.writer.write_batch(pa.record_batch(columns, schema=self.schema))
+        self.ids[:], self.piece[:] = 0, 0
+
+    def close(self) -> None:
+        self._flush((self.sequences - 1) % SEQUENCES_PER_BATCH + 1)
+        self.writer.close()
+        self.sink.close()
+
+
+def write_sequences(documents: DataFrame, tokenizer: str, path: str, end_id: int, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Tokenize and pack ``documents`` (``doc_id, text``), write the sequences under ``path`` and return their index.
+
+    The index has the columns of :func:`pack`, and for each piece the ``file`` and the number
+    of the ``sequence`` in it.  Only files that the index names belong to the result.
+    """
+    texts = materialize(encoded(documents, tokenizer, end_id), "encoded")
+    places = pack(texts.select(F.col("row").alias("doc_id"), "n_tokens"), lengths).withColumnRenamed("doc_id", "row")
+    width = F.expr("octet_length(ids) div n_tokens")
+    cut = F.substring("ids", (F.col("piece_start") * width + 1).cast("int"), (F.col("piece_tokens") * width).cast("int"))
+    index = ["doc_id", "piece_start", "piece_tokens", "bin", "bin_start", "bin_length"]
+    pieces = places.join(texts, "row").select(*index, cut.alias("ids"))
+
+    def write(batches):
+        file, length, current = None, None, None
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("bin", "bin_start", "bin_length", "piece_tokens", "ids")))
+            names, numbers = [], []
+            for number, start, size, tokens, raw in rows:
+                if size != length:
+                    if file:
+                        file.close()
+                    dtype = np.dtype(f"u{len(raw) // tokens}")
+                    file, length = PackedFile(f"{path}/{size}-{uuid4().hex}.arrow", dtype, size), size
+                if number != current:
+                    file.start()
+                    current = number
+                file.put(start, np.frombuffer(raw, file.ids.dtype))
+                names.append(file.path)
+                numbers.append(file.sequences - 1)
+            found = {"file": pa.array(names, pa.string()), "sequence": pa.array(numbers, pa.int64())}
+            yield pa.record_batch({c: batch[c] for c in index} | found)
+        if file:
+            file.close()
+
+    together = pieces.repartition("bin").sortWithinPartitions("bin_length", "bin", "bin_start")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ids")
+    return materialize(together.mapInArrow(write, f"{kinds}, file string, sequence bigint"), "packed_index")

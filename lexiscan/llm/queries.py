@@ -21,6 +21,7 @@ from lexiscan.llm import (
     topk_search,
     whitening,
 )
+from lexiscan.sources.sinks import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,8 +88,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of several lengths."""
-    return packing.pack(packing.token_counts(_table(spark, root, "documents"), default_tokenizer()))
+    """Training sequences of several lengths from all documents, and the place of every piece in their files."""
+    return packing.write_sequences(_table(spark, root, "documents"), default_tokenizer(), work_dir(spark, "sequences"), end_id=2)
 
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -220,6 +221,35 @@ def test_packed_pieces_fill_bins_without_overlap(spark):
     assert sum(r.piece_tokens for r in rows) > 0.9 * sum(b[0].bin_length for b in bins.values())
 
 
+def test_packed_files_hold_every_id_once(docs, empty, scratch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, lengths = Tokenizer.from_file(path), (16, 64, 128)
+    odd = docs.union(docs.selectExpr("cast(null as bigint)", "text", "score", "size").where("text = 'a'"))
+    index = packing.write_sequences(odd, path, scratch, end_id=2, lengths=lengths).collect()
+    readers = {r.file: token_files.SequenceReader(r.file) for r in index}
+    found: dict[int | None, list] = {}
+    filled: dict[tuple, int] = {}
+    for r in index:
+        ids, mask = readers[r.file].sequence(r.sequence)
+        assert len(ids) == r.bin_length and mask[r.bin_start : r.bin_start + r.piece_tokens].all()
+        found.setdefault(r.doc_id, []).append((r.piece_start, ids[r.bin_start : r.bin_start + r.piece_tokens].tolist()))
+        filled[r.file, r.sequence] = filled.get((r.file, r.sequence), 0) + r.piece_tokens
+    for (file, sequence), tokens in filled.items():
+        assert readers[file].sequence(sequence)[1].sum() == tokens
+        batch = readers[file].file.get_batch(sequence // token_files.SEQUENCES_PER_BATCH)
+        piece = batch["piece"][sequence % token_files.SEQUENCES_PER_BATCH].as_py()
+        assert max(piece) == sum((r.file, r.sequence) == (file, sequence) for r in index)
+    for doc_id, texts in itertools.groupby(sorted(odd.collect(), key=lambda r: r.doc_id or -1), lambda r: r.doc_id):
+        texts = list(texts)
+        expected = tokenizer.encode(texts[0].text or "", add_special_tokens=False).ids + [2]
+        pieces_of = sorted(found[doc_id])[:: len(texts)]  # a repeated row is packed again
+        assert len(found[doc_id]) == len(pieces_of) * len(texts)
+        assert [i for _, ids in pieces_of for i in ids] == expected
+    assert packing.write_sequences(empty, path, scratch, end_id=2).count() == 0
+
+
 def test_shards_keep_copies_together_and_cuts_are_minimax(docs, empty):
     rows = sharding.assign_shards(docs, 5).collect()
     assert len(rows) == docs.count()
