@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscan.llm import exact_dedup, packing, quality_classifier, queries, repeated_passages, similarity_join
-from lexiscan.sources.sinks import materialize
+from lexiscan.sources.sinks import materialize, work_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all tokens in training sequences."""
-    return packing.pack(packing.token_counts(docs, queries.default_tokenizer()))
+    """Training sequences in files, and the place of every piece of a document in them."""
+    return packing.write_sequences(docs, queries.default_tokenizer(), work_dir(spark, "sequences"), end_id=2)
 
 
 STAGES = [
