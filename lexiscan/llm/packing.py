@@ -158,7 +158,7 @@ class PackedFile:
         kinds = {"ids": pa.from_numpy_dtype(dtype), "mask": pa.bool_(), "piece": pa.uint16()}
         self.schema = pa.schema({column: pa.list_(kind, length) for column, kind in kinds.items()})
         self.sink = system.open_output_stream(name)
-        self.writer = pa.ipc.new_file(self.sink, self.schema)
+        self.writer = pa.ipc.new_file(self.sink, self.schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
         self.ids = np.zeros((SEQUENCES_PER_BATCH, length), dtype)
         self.piece = np.zeros((SEQUENCES_PER_BATCH, length), np.uint16)
         self.sequences = 0
