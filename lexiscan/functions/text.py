@@ -66,6 +66,24 @@ def post_tokens(text: str | Column, rt_rule: str = "tails", fold_case: bool = Fa
     return tokens
 
 
+def item_counts(items: Column) -> Column:
+    """How often each distinct item of an array occurs: an array of ``item, n``, null for a null array.
+
+    The items are sorted and equal neighbours counted within the row, so no task holds more
+    than one row's items, however many rows it reads.
+    """
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    last_of_run = lambda ordered: F.filter(
+        F.transform(ordered, lambda x, i: F.struct(x.alias("item"), (i + 1).alias("end"))),
+        lambda p: ~p["item"].eqNullSafe(F.get(ordered, p["end"])) | (p["end"] == F.size(ordered)),
+    )
+    lengths = lambda runs: F.transform(
+        runs,
+        lambda p, i: F.struct(p["item"].alias("item"), (p["end"] - F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))).cast("bigint").alias("n")),
+    )
+    return once(once(F.sort_array(items), last_of_run), lengths)
+
+
 def has_tokens(text: str | Column, rt_rule: str = "tails") -> Column:
     """True when :func:`post_tokens` of ``text`` would be non-empty, without building it.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiscan.functions.text import post_tokens, utf16_at_least_two
+from lexiscan.functions.text import item_counts, post_tokens, utf16_at_least_two
 
 
 def distinct_posts(tweets: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -55,15 +55,10 @@ def post_token_rows(tweets: DataFrame, rt_rule: str = "tails", fold_case: bool =
 def bag_of_words(tweets: DataFrame) -> DataFrame:
     """Per post and distinct token, how often the token occurs: ``tweet_id, word, n``.
 
-    Distinct posts are already hash-partitioned by ``tweet_id``, so grouping by
-    ``(tweet_id, word)`` after the explode needs no second shuffle of the tokens.
+    Tokens are counted within their post's row, so they are never grouped across posts.
     """
     posts = with_tokens(distinct_posts(tweets, ["tweet_id", "text"]))
-    return (
-        posts.select("tweet_id", F.explode("tokens").alias("word"))
-        .groupBy("tweet_id", "word")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    )
+    return posts.select("tweet_id", F.inline(item_counts(F.col("tokens"))).alias("word", "n"))
 
 
 def tweet_dedup(tweets: DataFrame) -> DataFrame:

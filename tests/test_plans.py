@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lexiscan.operators import lexicon as lx
@@ -42,3 +44,7 @@ def test_term_match_broadcasts_the_terms_not_the_corpus(spark, root):
     assert "BroadcastNestedLoopJoin" in plan
     loop = plan[plan.index("BroadcastNestedLoopJoin"):]
     assert "BuildRight" in loop.splitlines()[0]
+
+
+def test_bag_of_words_counts_within_the_post(spark, root):
+    assert not re.search(r"keys=\[tweet_id#\d+L?, ", _plan(analytics.bag_of_words_job(spark, root)))

@@ -108,3 +108,11 @@ def test_has_tokens_agrees_with_tokens(spark, rt_rule):
     )
     bad = got.where(F.col("h") != F.col("t")).collect()
     assert bad == []
+
+
+def test_item_counts(spark):
+    from lexiscan.functions.text import item_counts
+
+    rows = [(["b", "a", "b", "B", "b"],), (["x"],), ([],), (None,)]
+    got = spark.createDataFrame(rows, "v array<string>").select(item_counts(F.col("v")).alias("c")).collect()
+    assert [None if r.c is None else [tuple(x) for x in r.c] for r in got] == [[("B", 1), ("a", 1), ("b", 3)], [("x", 1)], [], None]
