@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from lexiscan.functions.scoring import floored_idf, integer_ratio, utc_date, utc_hour
 from lexiscan.functions.text import clean_letters, has_tokens, utf16_at_least_two
-from lexiscan.operators.posts import distinct_posts, token_count, with_tokens
+from lexiscan.operators.posts import bag_of_words, distinct_posts, token_count, with_tokens
 from lexiscan.operators.sentiment import polarity_counts, post_sentiment
 from lexiscan.operators.terms import kept_terms, term_match
 
@@ -80,12 +80,7 @@ def _ranked(df: DataFrame, partition_by: list[str], order_by: list, k: int) -> D
 
 def top_words(tweets: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tokens used by most posts (then most occurrences, then token)."""
-    posts = with_tokens(distinct_posts(tweets, ["tweet_id", "text"]))
-    per_post = (
-        posts.select("tweet_id", F.explode("tokens").alias("token"))
-        .groupBy("tweet_id", "token")
-        .agg(_count().alias("n"))
-    )
+    per_post = bag_of_words(tweets).withColumnRenamed("word", "token")
     per_token = per_post.groupBy("token").agg(
         _count().alias("posts"), F.sum("n").cast("bigint").alias("occurrences")
     )
@@ -123,11 +118,8 @@ def hashtag_trends(tweets: DataFrame, k: int = 10) -> DataFrame:
 
 def lexicon_hit_counts(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per word-list entry: posts with a token equal to it and total equal tokens (zeros kept)."""
-    posts = with_tokens(distinct_posts(tweets, ["tweet_id", "text"]))
-    tokens = posts.select("tweet_id", F.explode("tokens").alias("word"))
-    hits = tokens.join(lexicon.select("word"), "word", "left_semi")
-    per_post = hits.groupBy("tweet_id", "word").agg(_count().alias("n"))
-    per_word = per_post.groupBy("word").agg(_count().alias("posts"), F.sum("n").cast("bigint").alias("occurrences"))
+    hits = bag_of_words(tweets).join(lexicon.select("word"), "word", "left_semi")
+    per_word = hits.groupBy("word").agg(_count().alias("posts"), F.sum("n").cast("bigint").alias("occurrences"))
     return lexicon.join(per_word, "word", "left").select(
         "word",
         "is_pos",

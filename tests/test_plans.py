@@ -46,5 +46,6 @@ def test_term_match_broadcasts_the_terms_not_the_corpus(spark, root):
     assert "BuildRight" in loop.splitlines()[0]
 
 
-def test_bag_of_words_counts_within_the_post(spark, root):
-    assert not re.search(r"keys=\[tweet_id#\d+L?, ", _plan(analytics.bag_of_words_job(spark, root)))
+@pytest.mark.parametrize("job", [analytics.bag_of_words_job, analytics.top_words_job, analytics.lexicon_hit_counts_job])
+def test_words_are_counted_within_the_post(spark, root, job):
+    assert not re.search(r"keys=\[tweet_id#\d+L?, ", _plan(job(spark, root)))
