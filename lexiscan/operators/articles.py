@@ -27,7 +27,7 @@ from lexiscan.operators.terms import (
     with_body,
     with_each_term,
 )
-from lexiscan.functions.text import clean_letters, post_tokens
+from lexiscan.functions.text import clean_letters, item_counts, post_tokens
 from lexiscan.operators.posts import distinct_posts
 from lexiscan.sources.sinks import checkpoint
 
@@ -332,12 +332,14 @@ def article_phrases(responses: DataFrame, least_occurrences: int = 5, least_scor
     log-likelihood ratio of the phrase against independent words; 10.83 is the 0.1 % level.
     """
     articles = distinct_articles(responses, ARTICLE_FIELDS)
-    texts = articles.select("url", F.explode(F.array_compact(F.array(*ARTICLE_FIELDS))).alias("text"))
-    words = F.array_remove(F.split(clean_letters(F.lower("text")), " "), "")
-    neighbours = texts.select("url", words.alias("w")).where(F.size("w") > 1).select(
-        "url", F.explode(F.arrays_zip(F.expr("slice(w, 1, size(w) - 1)").alias("a"), F.expr("slice(w, 2, size(w) - 1)").alias("b"))).alias("p")
+    words = lambda text: F.array_remove(F.split(clean_letters(F.lower(text)), " "), "")
+    neighbours = lambda w: F.filter(
+        F.transform(w, lambda a, i: F.struct(a.alias("a"), F.get(w, i + 1).alias("b"))), lambda p: p["b"].isNotNull()
     )
-    per_article = neighbours.groupBy("p.a", "p.b", "url").agg(F.count(F.lit(1)).alias("k"))
+    texts = F.array_compact(F.array(*ARTICLE_FIELDS))
+    in_article = F.flatten(F.transform(F.transform(texts, words), neighbours))
+    # Counted within the article's row, so that no task groups the pairs of all its articles by url.
+    per_article = articles.select(F.inline(item_counts(in_article)).alias("p", "k")).select("p.a", "p.b", "k")
     # Read four times: the pairs, both margins and the total.
     pairs = checkpoint(per_article.groupBy("a", "b").agg(F.sum("k").alias("k"), F.count(F.lit(1)).alias("articles")))
     starts, ends = pairs.groupBy("a").agg(F.sum("k").alias("r")), pairs.groupBy("b").agg(F.sum("k").alias("c"))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from lexiscan.operators import articles
 from lexiscan.operators import lexicon as lx
 from lexiscan.operators import sentiment as st
 from lexiscan.operators import terms as tm
@@ -49,3 +50,10 @@ def test_term_match_broadcasts_the_terms_not_the_corpus(spark, root):
 @pytest.mark.parametrize("job", [analytics.bag_of_words_job, analytics.top_words_job, analytics.lexicon_hit_counts_job])
 def test_words_are_counted_within_the_post(spark, root, job):
     assert not re.search(r"keys=\[tweet_id#\d+L?, ", _plan(job(spark, root)))
+
+
+def test_phrases_are_counted_within_the_article(spark, root, monkeypatch):
+    plans = []
+    monkeypatch.setattr(articles, "checkpoint", lambda df: plans.append(_plan(df)) or df)
+    analytics.article_phrases_job(spark, root)
+    assert plans and not re.search(r"keys=\[[^\]]*, url#", plans[0])
