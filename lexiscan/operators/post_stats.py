@@ -19,6 +19,9 @@ from lexiscan.operators.posts import bag_of_words, distinct_posts, token_count,
 from lexiscan.operators.sentiment import polarity_counts, post_sentiment
 from lexiscan.operators.terms import kept_terms, term_match
 
+#: Posts whose words one task tells apart by author in memory.
+POSTS_PER_TASK = 100_000
+
 
 def _count() -> F.Column:
     return F.count(F.lit(1)).cast("bigint")
@@ -281,7 +284,9 @@ def emerging_words(tweets: DataFrame, k: int = 10) -> DataFrame:
     ``before`` sums the daily authors over a frame of calendar days, so days on which nobody
     used the word add nothing.  Days without a full week of posts before them are left out.
     """
-    posts = with_tokens(distinct_posts(tweets, ["tweet_id", "user_id", "created_at", "text"]))
+    tasks = max(tweets.sparkSession.sparkContext.defaultParallelism, tweets.count() // POSTS_PER_TASK)
+    spread = tweets.repartition(tasks, "tweet_id")
+    posts = with_tokens(distinct_posts(spread, ["tweet_id", "user_id", "created_at", "text"]))
     used = posts.select(utc_date("created_at").alias("day"), "user_id", F.explode("tokens").alias("word"))
     users = used.select("day", F.lower("word").alias("word"), "user_id").distinct()
     daily = users.groupBy("day", "word").agg(F.count(F.lit(1)).alias("authors"))

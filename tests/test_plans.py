@@ -8,6 +8,7 @@ import pytest
 
 from lexiscan.operators import articles
 from lexiscan.operators import lexicon as lx
+from lexiscan.operators import post_stats
 from lexiscan.operators import sentiment as st
 from lexiscan.operators import terms as tm
 from lexiscan.plans import analytics, reports
@@ -57,3 +58,9 @@ def test_phrases_are_counted_within_the_article(spark, root, monkeypatch):
     monkeypatch.setattr(articles, "checkpoint", lambda df: plans.append(_plan(df)) or df)
     analytics.article_phrases_job(spark, root)
     assert plans and not re.search(r"keys=\[[^\]]*, url#", plans[0])
+
+
+def test_emerging_words_bound_the_posts_of_a_task(spark, root, monkeypatch):
+    monkeypatch.setattr(post_stats, "POSTS_PER_TASK", 10)
+    tasks = rd.tweets(spark, root).count() // 10
+    assert re.search(rf"hashpartitioning\(tweet_id#\d+L?, {tasks}\)", _plan(analytics.emerging_words_job(spark, root)))
