@@ -9,6 +9,7 @@ permitted length that holds its contents.
 Pieces of one length are interchangeable, so the packing is planned on counts by
 length: a table as long as the longest sequence, whatever the corpus.  Spark
 counts the pieces, numbers them within their length and looks up their places.
+The ids are stored once and shuffled once, to their sequences.
 
 :func:`write_sequences` then brings the ids of each sequence together and writes them to
 Arrow files, one permitted length per file, in the layout that
@@ -30,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexiscan.llm.textblocks import blocks
 from lexiscan.llm.token_files import SEQUENCES_PER_BATCH, _encoder, _file_system
@@ -90,22 +92,67 @@ def plan_bins(counts: dict[int, int], lengths: tuple[int, ...] = LENGTHS, cost=s
     return placements, sorted(full + [g[1:] for g in open_groups])
 
 
-def encoded(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``row, doc_id, n_tokens, ids`` of each row: a number of its own, and its ids as raw bytes, ``end_id`` last."""
+class PieceCounter:
+    """Numbers the pieces of each length among the documents that one task reads."""
+
+    def __init__(self, longest: int):
+        self.longest, self.whole, self.rest = longest, 0, np.zeros(longest, np.int64)
+
+    def before(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each document, earlier pieces of the longest length, and earlier ones as long as its shorter last piece."""
+        whole, rest = sizes // self.longest, sizes % self.longest
+        wholes = self.whole + np.cumsum(whole) - whole
+        order = np.argsort(rest, kind="stable")
+        like = np.empty(len(sizes), np.int64)
+        like[order] = self.rest[rest[order]] + np.arange(len(sizes)) - np.searchsorted(rest[order], rest[order])
+        self.whole += int(whole.sum())
+        self.rest += np.bincount(rest, minlength=self.longest)
+        return wholes, like
+
+
+def encoded(documents: DataFrame, tokenizer: str, end_id: int, longest: int) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of each row, the ids as raw bytes with ``end_id`` last.
+
+    ``task`` numbers the task that read the row; ``wholes`` and ``like`` count the pieces
+    before it in that task, as in :class:`PieceCounter`.
+    """
 
     def encode(batches):
-        encoder = _encoder(tokenizer)
+        encoder, counter = _encoder(tokenizer), PieceCounter(longest)
         for batch in batches:
             for block in blocks(batch["text"]):
                 ids, count = encoder.encode(block, end_id)
                 stops = np.append(0, np.cumsum(count) * ids.itemsize).astype(np.int32)
                 raw = pa.Array.from_buffers(pa.binary(), block.rows, [None, pa.py_buffer(stops), pa.py_buffer(ids.tobytes())])
-                names = {c: batch[c].slice(block.first, block.rows) for c in ("row", "doc_id")}
-                yield pa.record_batch(names | {"n_tokens": pa.array(count, pa.int64()), "ids": raw})
+                names = {c: batch[c].slice(block.first, block.rows) for c in ("task", "doc_id")}
+                wholes, like = counter.before(np.asarray(count, np.int64))
+                numbers = {"n_tokens": pa.array(count, pa.int64()), "wholes": pa.array(wholes), "like": pa.array(like)}
+                yield pa.record_batch(names | numbers | {"ids": raw})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return numbered.mapInArrow(encode, f"row bigint, doc_id {kind}, n_tokens bigint, ids binary")
+    read = documents.select(F.spark_partition_id().alias("task"), "doc_id", "text")
+    return read.mapInArrow(encode, f"task int, doc_id {kind}, n_tokens bigint, wholes bigint, like bigint, ids binary")
+
+
+def cut_pieces(sizes: DataFrame, longest: int) -> DataFrame:
+    """One row per piece of each row of ``sizes``: its columns, ``piece_start`` and ``piece_tokens``."""
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_tokens") - 1, F.lit(longest).cast("bigint"))
+    pieces = sizes.where("n_tokens > 0").select("*", F.explode(starts).alias("piece_start"))
+    return pieces.withColumn("piece_tokens", F.least(F.col("n_tokens") - F.col("piece_start"), F.lit(longest)))
+
+
+def numbered_pieces(texts: DataFrame, longest: int) -> DataFrame:
+    """The pieces of the stored table ``texts`` (from :func:`encoded`) with their ``number`` within their length, from 1.
+
+    A piece's number is its place in its task after the pieces of earlier tasks.  Only these
+    sums, at most ``longest`` a task, are sent to all tasks; the ids stay where they are.
+    """
+    pieces = cut_pieces(texts, longest)
+    earlier = Window.partitionBy("piece_tokens").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    held = pieces.groupBy("task", "piece_tokens").agg(F.count(F.lit(1)).alias("held"))
+    bases = held.select("task", "piece_tokens", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
+    place = F.when(F.col("piece_tokens") == longest, F.col("wholes") + F.expr(f"piece_start div {longest}")).otherwise(F.col("like"))
+    return pieces.join(F.broadcast(bases), ["task", "piece_tokens"]).withColumn("number", F.col("base") + place + 1)
 
 
 def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
@@ -114,12 +161,14 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     One row per piece: ``doc_id, piece_start, piece_tokens`` (the ids of the document it
     holds), ``bin``, ``bin_start`` (where it lies in the sequence) and ``bin_length``.
     """
-    spark, longest = sizes.sparkSession, max(lengths)
     sizes = materialize(sizes, "sizes")  # numbering reads its rows twice, and they may come from a tokenizer
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_tokens") - 1, F.lit(longest).cast("bigint"))
-    pieces = sizes.where("n_tokens > 0").select("doc_id", "n_tokens", F.explode(starts).alias("piece_start"))
-    pieces = pieces.select("doc_id", "piece_start", F.least(F.col("n_tokens") - F.col("piece_start"), F.lit(longest)).alias("piece_tokens"))
-    numbered = row_number_gapless(pieces, ["doc_id", "piece_start"], partition_by=["piece_tokens"], out="number")
+    pieces = cut_pieces(sizes.select("doc_id", "n_tokens"), max(lengths)).drop("n_tokens")
+    return place(row_number_gapless(pieces, ["doc_id", "piece_start"], partition_by=["piece_tokens"], out="number"), lengths)
+
+
+def place(numbered: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """Replace the ``number`` of each piece within its length by its ``bin``, ``bin_start`` and ``bin_length``."""
+    spark = numbered.sparkSession
     counts = {r["piece_tokens"]: r["count"] for r in numbered.groupBy("piece_tokens").count().collect()}
     placements, bins = plan_bins(counts, lengths)
 
@@ -137,9 +186,7 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
         F.broadcast(places), (F.col("piece_tokens") == F.col("length")) & (rank >= F.col("first")) & (rank < F.col("stop"))
     )
     found = found.select(
-        "doc_id",
-        "piece_start",
-        "piece_tokens",
+        *(c for c in numbered.columns if c != "number"),
         (F.col("first_bin") + F.floor((rank - F.col("first")) / F.col("each"))).alias("bin"),
         (F.col("offset") + (rank - F.col("first")) % F.col("each") * F.col("length")).alias("bin_start"),
     )
@@ -195,12 +242,12 @@ def write_sequences(documents: DataFrame, tokenizer: str, path: str, end_id: int
     The index has the columns of :func:`pack`, and for each piece the ``file`` and the number
     of the ``sequence`` in it.  Only files that the index names belong to the result.
     """
-    texts = materialize(encoded(documents, tokenizer, end_id), "encoded")
-    places = pack(texts.select(F.col("row").alias("doc_id"), "n_tokens"), lengths).withColumnRenamed("doc_id", "row")
+    texts = materialize(encoded(documents, tokenizer, end_id, max(lengths)), "encoded")
+    places = place(numbered_pieces(texts, max(lengths)), lengths)
     width = F.expr("octet_length(ids) div n_tokens")
     cut = F.substring("ids", (F.col("piece_start") * width + 1).cast("int"), (F.col("piece_tokens") * width).cast("int"))
     index = ["doc_id", "piece_start", "piece_tokens", "bin", "bin_start", "bin_length"]
-    pieces = places.join(texts, "row").select(*index, cut.alias("ids"))
+    pieces = places.select(*index, cut.alias("ids"))
 
     def write(batches):
         file, length, current = None, None, None

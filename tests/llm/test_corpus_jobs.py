@@ -221,6 +221,19 @@ def test_packed_pieces_fill_bins_without_overlap(spark):
     assert sum(r.piece_tokens for r in rows) > 0.9 * sum(b[0].bin_length for b in bins.values())
 
 
+def test_stored_pieces_are_numbered_without_moving_their_ids(spark, docs, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packing.encoded(docs.repartition(5), path, 2, 16).write.parquet(f"{scratch}/encoded")
+    numbered = packing.numbered_pieces(spark.read.parquet(f"{scratch}/encoded"), 16)
+    numbers: dict[int, list[int]] = {}
+    for r in numbered.collect():
+        numbers.setdefault(r.piece_tokens, []).append(r.number)
+    assert len(numbers) > 1 and all(sorted(n) == list(range(1, len(n) + 1)) for n in numbers.values())
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("ids#" in line for line in plan.splitlines() if "Aggregate" in line or "Window" in line)
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packed_files_hold_every_id_once(docs, empty, scratch):
     from tokenizers import Tokenizer
 
