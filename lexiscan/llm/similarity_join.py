@@ -15,10 +15,12 @@ vertex and copies never meet as pairs:
    of the shingle, and the sizes of the parts into which fixed pivots cut
    both sets still allow the threshold.  Each candidate pair is verified once
    against the full sets.
-4. A shingle shared by many sets is not expanded into all its pairs.  Its smallest
-   set is its pivot, and each set is first compared with the smallest pivot that it
-   meets.  Linked sets merge into components, and the
-   pairs that still lie in different components are compared again: while they
+4. A shingle shared by many sets is not expanded into all its pairs.  Its pivot is the
+   set whose shingles are the most common ones: among near copies the text that the
+   others vary, which is similar to nearly all of them.  Each set is first compared
+   with the most common pivot that it meets.  Linked sets merge into components.  Sets
+   that can no longer reach the threshold with any other component at a shingle leave
+   it, and the pairs that still lie in different components are compared: while they
    are many, with a growing number of members of the largest component at the
    shingle, then all of them.
 
@@ -180,13 +182,18 @@ def _prefixes(words: int, percent: int, ranges: int, listed):
                 new &= ~np.isin(key, seen) & (size > 0)
                 seen = np.concatenate([seen, key[new]])
                 row, h = row[new[row]], h[new[row]]
-                order = np.lexsort((h, counts.of(h), row))
+                n = counts.of(h)
+                # Mean number of binary digits of the counts, in thousandths: whole numbers, so equal sets agree.
+                common = np.bincount(row, np.frexp(n)[1], block.rows).astype(np.int64) * 1000 // np.maximum(size, 1)
+                order = np.lexsort((h, n, row))
                 row, h = row[order], h[order]
                 position = np.arange(len(row)) - np.searchsorted(row, np.arange(block.rows))[row]
                 lead = size - (size * percent + 99) // 100 + 1
                 keep = position < lead[row]
                 row, h, position = row[keep], h[keep], position[keep]
-                yield pa.record_batch({"token": h.view(np.int64), "id": key[row], "size": size[row], "at": position})
+                yield pa.record_batch(
+                    {"token": h.view(np.int64), "id": key[row], "size": size[row], "at": position, "common": common[row]}
+                )
 
     return run
 
@@ -208,6 +215,27 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.select(F.least("left_id", "right_id").alias("a"), F.greatest("left_id", "right_id").alias("b")).distinct()
 
 
+def _undecided(placed: DataFrame, percent: int) -> DataFrame:
+    """Rows of sets that can still reach the threshold with a set of another component (``root``) at their shingle.
+
+    By the positional filter, a set's place at a shingle bounds the size of the sets it can be similar to.  So the
+    smallest size and the largest bound among the other components decide, and no pairs are formed.
+    """
+    bound = (F.col("size") - F.col("at")) * (100 + percent) - F.col("size") * percent
+    bounded = placed.withColumn("bound", bound)
+    by_root = bounded.groupBy("token", "root").agg((F.min("size") * percent).alias("least"), F.max("bound").alias("most"))
+
+    def of_others(column, order):
+        first = Window.partitionBy("token").orderBy(order, "root")
+        return F.when(F.row_number().over(first) == 1, F.lead(column).over(first)).otherwise(F.first(column).over(first))
+
+    others = by_root.select(
+        "token", "root", of_others("least", F.asc("least")).alias("least"), of_others("most", F.desc("most")).alias("most")
+    )
+    met = bounded.join(others.where("least is not null"), ["token", "root"])
+    return met.where((F.col("least") <= F.col("bound")) & (F.col("size") * percent <= F.col("most"))).select(*placed.columns)
+
+
 def _side(rows: DataFrame, name: str) -> DataFrame:
     """Rows of a shingle table with their columns named for one side of a pair."""
     return rows.select("token", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "at", "root")))
@@ -270,14 +298,15 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
         "sets",
     )
     listed = spark.sparkContext.broadcast(_listed(profile))
-    prefixes = texts.mapInArrow(_prefixes(words, percent, ranges, listed), "token bigint, id bigint, size bigint, at bigint")
+    schema = "token bigint, id bigint, size bigint, at bigint, common bigint"
+    prefixes = texts.mapInArrow(_prefixes(words, percent, ranges, listed), schema)
 
-    by_size = Window.partitionBy("token").orderBy("size", "id")
+    by_common = Window.partitionBy("token").orderBy(F.desc("common"), "id")
     marked = prefixes.select(
         "*",
-        F.lag("id").over(by_size).alias("previous"),
-        F.lead("id").over(by_size).alias("next"),
-        F.first(F.struct("id", "size", "at")).over(by_size).alias("pivot"),
+        F.lag("id").over(by_common).alias("previous"),
+        F.lead("id").over(by_common).alias("next"),
+        F.first(F.struct("id", "size", "at", "common")).over(by_common).alias("pivot"),
     )
     shared = materialize(
         marked.where("(previous is not null or next is not null) and not (previous <=> id)").drop("previous", "next"),
@@ -285,40 +314,42 @@ def similar_documents(documents: DataFrame, percent: int = THRESHOLD_PERCENT, wo
     )
     verifier = _Verifier(texts, sets, words, percent)
     with_pivot = shared.select(
-        *(F.col(f"pivot.{c}").alias(f"left_{c}") for c in ("id", "size", "at")),
+        *(F.col(f"pivot.{c}").alias(f"left_{c}") for c in ("id", "size", "at", "common")),
         *(F.col(c).alias(f"right_{c}") for c in ("id", "size", "at")),
     )
-    smallest = _possible(with_pivot, percent).groupBy("right_id").agg(F.min(F.struct("left_size", "left_id")).alias("pivot"))
-    tried = materialize(_pairs(smallest.select("right_id", "pivot.left_id")), "pairs")
-    links = verifier.links(tried)
-    fruitless, members_tried = False, 16
-    while True:
-        roots = materialize(components(links), "roots")
-        placed = shared.drop("pivot").join(roots.select(F.col("vertex").alias("id"), "root"), "id", "left")
-        placed = placed.withColumn("root", F.coalesce("root", "id"))
-        by_root = placed.groupBy("token", "root").agg(F.count(F.lit(1)).alias("n"))
+    nearest = _possible(with_pivot, percent).groupBy("right_id").agg(F.max(F.struct("left_common", "left_id")).alias("pivot"))
+    tried = materialize(_pairs(nearest.select("right_id", "pivot.left_id")), "pairs")
+    roots = materialize(components(verifier.links(tried)), "roots")
+    undecided, members_tried = shared.drop("pivot"), 16
+    fruitless = last = False
+    while not last:
+        placed = undecided.drop("root").join(roots.select(F.col("vertex").alias("id"), "root"), "id", "left")
+        undecided = materialize(_undecided(placed.withColumn("root", F.coalesce("root", "id")), percent), "undecided")
+        by_root = undecided.groupBy("token", "root").agg(F.count(F.lit(1)).alias("n"))
         total, same = F.sum("n"), F.sum(F.col("n") * F.col("n"))
         split = by_root.groupBy("token").agg(
-            F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"), ((total * total - same) / (2 * total)).alias("crossing")
+            F.max_by("root", F.struct("n", "root")).alias("largest"), total.alias("rows"), ((total * total - same) / 2).alias("crossing")
         )
-        undecided = materialize(placed.join(split.where("roots > 1"), "token"), "undecided")
-        rows, crossing = undecided.agg(F.count(F.lit(1)), F.coalesce(F.sum("crossing"), F.lit(0))).first()
+        rows, crossing = split.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("crossing"), F.lit(0))).first()
+        if not rows:
+            break
         last = fruitless or crossing <= PAIRS_PER_ROW * rows
         if last:
-            pivots = undecided
+            met = _side(undecided, "left").join(_side(undecided, "right"), "token").where("left_id < right_id")
         else:
-            by_hash = Window.partitionBy("token").orderBy(F.xxhash64("id"))
-            pivots = undecided.where("root = largest").withColumn("place", F.row_number().over(by_hash))
-            pivots = pivots.where(F.col("place") <= members_tried)
-        met = _side(pivots, "left").join(_side(undecided, "right"), "token").where("left_root <> right_root")
-        fresh = materialize(_pairs(_possible(met, percent)).join(tried, ["a", "b"], "left_anti"), "pairs")
+            by_common = Window.partitionBy("token").orderBy(F.desc("common"), "id")
+            pivots = undecided.join(split, "token").where("root = largest").withColumn("place", F.row_number().over(by_common))
+            met = _side(pivots.where(F.col("place") <= members_tried), "left").join(_side(undecided, "right"), "token")
+        fresh = _pairs(_possible(met.where("left_root <> right_root"), percent)).join(tried, ["a", "b"], "left_anti")
+        fresh = materialize(fresh, "pairs")
         found = verifier.links(fresh)
-        tried, links = tried.unionByName(fresh), links.unionByName(found)
-        if last:
-            break
         fruitless = found.isEmpty()
+        if not fruitless:
+            known = roots.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
+            roots = materialize(components(known.unionByName(found)), "roots")
+        tried = tried.unionByName(fresh)
         members_tried *= 16
-    roots = components(links).select(F.col("vertex").alias("set_id"), "root")
+    roots = roots.withColumnRenamed("vertex", "set_id")
     grouped = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(smallest, "root").select("set_id", "component_id")

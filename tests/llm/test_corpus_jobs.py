@@ -102,6 +102,33 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert similarity_join.similar_documents(empty).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up words: one text, and variants of it with one to eight words replaced, some of them too far from all others.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = [list(base) for _ in range(300)]
+    for k, words in enumerate(texts[1:], 1):
+        for i in rng.sample(range(150), 1 + k % 8):
+            words[i] = f"new{k}x{i}"
+    sets = [{tuple(w[i : i + 5]) for i in range(146)} for w in texts]
+    near = [[b for b, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y)] for x in sets]
+    group = list(range(300))
+    while (lower := [min(group[b] for b in close) for close in near]) != group:
+        group = lower
+    compared = []
+    links = similarity_join._Verifier.links
+
+    def counted(self, pairs):
+        compared.append(pairs.count())
+        return links(self, pairs)
+
+    monkeypatch.setattr(similarity_join._Verifier, "links", counted)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in similarity_join.similar_documents(docs).collect()}
+    assert found == dict(enumerate(group)) and 1 < len(set(group)) < 150
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_repeated_passages_match_a_scan_in_order(docs, empty):
     seen: set[bytes] = set()
     expected = {}
