@@ -31,6 +31,9 @@ LAYOUTS = {
     "article": (["content", "description", "title"], ["article_id"]),
 }
 
+#: Reports with a row per search term or fewer, whose texts may hold line breaks.  Cells of the others never do.
+WITH_LINE_BREAKS = {"idf", "article"}
+
 
 def publish(report: DataFrame, name: str, output: str | None) -> DataFrame:
     """Write ``report`` as one CSV file with a header, overwriting the folder ``output``, and return its table.
@@ -148,7 +151,10 @@ def analysis_run(
     lexicon = lx.lexicon_load(load("positive_lexicon"), load("negative_lexicon"))
     written = write_reports(load("tweets"), lexicon, load("news_responses"), load("search_terms"), output_root, focus_term)
     out = output_root.rstrip("/")
-    counts = [count_rows(spark, f"{out}/{name}", "csv").select(F.lit(name).alias("report"), "rows") for name in written]
+    counts = [
+        count_rows(spark, f"{out}/{name}", "csv", name in WITH_LINE_BREAKS).select(F.lit(name).alias("report"), "rows")
+        for name in written
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -123,7 +123,11 @@ def land(df: DataFrame, name: str, output: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A one-row DataFrame with the number of data rows stored at ``path``."""
-    reader = spark.read.option("header", True).option("multiLine", True) if fmt == "csv" else spark.read
+def count_rows(spark: SparkSession, path: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
+    """A one-row DataFrame with the number of data rows stored at ``path``.
+
+    A CSV file is read whole by one task, since its cells may hold line breaks.  With
+    ``line_breaks=False``, for files without such cells, many tasks read it in splits.
+    """
+    reader = spark.read.options(header=True, multiLine=line_breaks) if fmt == "csv" else spark.read
     return reader.format(fmt).load(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
